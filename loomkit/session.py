@@ -7,6 +7,7 @@ is visible to every executor, unlike a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +20,23 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is absent: a job must not silently fall back to a
-    folder that only the driver machine can see.
+    On a cluster the setting must be present: a job must not fall back to a
+    folder that only one machine can see.  Under a ``local`` master the driver
+    and its executors share one machine, so an unset setting is filled with a
+    fresh folder there (and only there).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="loomkit-shared-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
