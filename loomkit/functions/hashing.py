@@ -1,0 +1,94 @@
+"""Standard 32-bit MurmurHash3 (x86 variant) of UTF-8 text, vectorised with numpy.
+
+Spark's SQL ``hash`` mixes the last one to three bytes of a string one by one,
+so it differs from the published MurmurHash3 for most strings.  Feature
+hashing needs the published function (the one ``HashingTF`` uses), so it is
+computed here over whole Arrow batches inside a Pandas UDF: tokens are sorted
+by length and hashed in chunks, one numpy operation per 4-byte block column.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# MurmurHash3 x86_32 constants.
+_C1 = np.uint32(0xCC9E2D51)
+_C2 = np.uint32(0x1B873593)
+_M = np.uint32(5)
+_N = np.uint32(0xE6546B64)
+_F1 = np.uint32(0x85EBCA6B)
+_F2 = np.uint32(0xC2B2AE35)
+
+_CHUNK = 4096
+
+
+def _rotl(x: np.ndarray, r: int) -> np.ndarray:
+    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
+
+
+def _mix_k(k: np.ndarray) -> np.ndarray:
+    return _rotl(k * _C1, 15) * _C2
+
+
+def _hash_chunk(items: list[bytes], seed: int) -> np.ndarray:
+    n = len(items)
+    lens = np.fromiter((len(b) for b in items), dtype=np.int64, count=n)
+    width = int(-(-lens.max() // 4) * 4) if n else 0
+    buf = np.zeros((n, max(width, 4)), dtype=np.uint8)
+    for i, b in enumerate(items):
+        buf[i, : len(b)] = np.frombuffer(b, dtype=np.uint8)
+    words = buf.view("<u4").astype(np.uint32)
+    nblocks = lens // 4
+    h = np.full(n, seed, dtype=np.uint32)
+    with np.errstate(over="ignore"):
+        for j in range(int(nblocks.max()) if n else 0):
+            live = j < nblocks
+            k = _mix_k(words[:, j])
+            mixed = _rotl(h ^ k, 13) * _M + _N
+            h = np.where(live, mixed, h)
+        # Tail: the zero padding makes the whole last word equal to the tail bytes.
+        tail = lens % 4
+        has_tail = tail > 0
+        last = words[np.arange(n), np.minimum(nblocks, words.shape[1] - 1)]
+        h = np.where(has_tail, h ^ _mix_k(last), h)
+        h = h ^ lens.astype(np.uint32)
+        h ^= h >> np.uint32(16)
+        h *= _F1
+        h ^= h >> np.uint32(13)
+        h *= _F2
+        h ^= h >> np.uint32(16)
+    return h.view(np.int32)
+
+
+def murmur3_32(texts, seed: int = 42) -> np.ndarray:
+    """Signed 32-bit MurmurHash3 of each text's UTF-8 bytes."""
+    data = [t.encode("utf-8") for t in texts]
+    out = np.empty(len(data), dtype=np.int32)
+    order = np.argsort(np.fromiter((len(b) for b in data), dtype=np.int64, count=len(data)), kind="stable")
+    for start in range(0, len(data), _CHUNK):
+        idx = order[start : start + _CHUNK]
+        out[idx] = _hash_chunk([data[i] for i in idx], seed)
+    return out
+
+
+@F.pandas_udf(T.IntegerType())
+def _murmur3_udf(texts: pd.Series) -> pd.Series:
+    valid = texts.notna().to_numpy()
+    out = pd.Series(pd.array([None] * len(texts), dtype="Int32"), index=texts.index)
+    if valid.any():
+        out[valid] = murmur3_32(texts[valid].tolist())
+    return out
+
+
+def murmur3_hash(text) -> Column:
+    """Column of the signed MurmurHash3 (seed 42) of a string column."""
+    return _murmur3_udf(F.col(text) if isinstance(text, str) else text)
+
+
+def hash_bucket(text, buckets: int) -> Column:
+    """Non-negative bucket ``hash mod buckets`` of a string column, as ``HashingTF`` assigns it."""
+    return F.pmod(murmur3_hash(text), F.lit(buckets)).cast("int")
