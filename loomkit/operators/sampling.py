@@ -56,6 +56,22 @@ def split_frames(df: DataFrame, weights: Sequence[float], seed: int, key_cols: S
     return [labelled.where(F.col("_part") == n).drop("_part") for n in names]
 
 
+def share_split(df: DataFrame, train_share: float, seed: int, key_cols: Sequence[str], relative_error: float = 1e-4):
+    """Split into ``(train, test)`` holding ``train_share`` of the rows up to ``relative_error``.
+
+    Each row draws ``key_uniform(seed, key_cols)`` (equal keys draw alike and
+    stay together); the cut is the ``train_share`` quantile of the draws,
+    found with a distributed quantile sketch instead of a sort, so the shares
+    hold on small inputs as well as large ones.
+    """
+    drawn = df.withColumn("_draw", key_uniform(seed, *key_cols))
+    cut = drawn.approxQuantile("_draw", [train_share], relative_error)
+    cut = cut[0] if cut else 1.0
+    train = drawn.where(F.col("_draw") <= cut).drop("_draw")
+    test = drawn.where(F.col("_draw") > cut).drop("_draw")
+    return train, test
+
+
 def stratified_sample(df: DataFrame, strata_col: str, fractions: Mapping, seed: int) -> DataFrame:
     """Bernoulli sample per stratum; sizes are only expected (``sampleBy``)."""
     return df.sampleBy(strata_col, dict(fractions), seed)
