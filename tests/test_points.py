@@ -128,7 +128,10 @@ def test_ks_custom_matches_brute_force(spark, sf001):
 
 def test_ks_custom_agrees_with_mllib_on_normal(spark, sf001):
     from loomkit.operators import stats
-    cdf = lambda x: 0.5 * (1 + _erf_col(x / math.sqrt(2)))
+
+    def cdf(x):
+        return 0.5 * (1 + _erf_col(x / math.sqrt(2)))
+
     df = P.points(spark, sf001).select(((F.col("target") - 15) / 6).alias("z"))
     ours = stats.ks_test(df, "z", cdf, n_buckets=5).first()
     ref = stats.ks_test_normal(df, "z").first()
