@@ -55,9 +55,18 @@ def hashed_term_counts(df: DataFrame, id_col: str, terms_col: str, buckets: int)
     )
 
 
-def document_frequencies(tf: DataFrame, id_col: str) -> DataFrame:
-    """``(term, df)``: number of rows containing each term, from ``term_counts`` rows."""
-    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+def document_frequencies(df: DataFrame, terms_col: str) -> DataFrame:
+    """``(term, df)``: number of rows whose term array contains each term.
+
+    Each row contributes its distinct terms once, and the count combines
+    map-side, so a term found in every row reaches one reducer as one partial
+    count per task.
+    """
+    return (
+        df.select(F.explode(F.array_distinct(terms_col)).alias("term"))
+        .groupBy("term")
+        .agg(F.count(F.lit(1)).alias("df"))
+    )
 
 
 def tfidf(df: DataFrame, id_col: str, terms_col: str) -> DataFrame:
@@ -65,7 +74,7 @@ def tfidf(df: DataFrame, id_col: str, terms_col: str) -> DataFrame:
     rows = df.where(F.col(terms_col).isNotNull())
     n_docs = rows.count()
     tf = term_counts(rows, id_col, terms_col)
-    idf = document_frequencies(tf, id_col).select(
+    idf = document_frequencies(rows, terms_col).select(
         "term", F.log((F.lit(n_docs) + 1.0) / (F.col("df") + 1.0)).alias("idf")
     )
     return tf.join(broadcast_if_small(idf), "term").select(
