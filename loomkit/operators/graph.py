@@ -46,7 +46,8 @@ def pagerank(
 
     Every node with an outgoing edge starts at 1.0; each round only nodes that
     received a contribution keep a rank, and nodes without a rank send nothing.
-    Returns ``(node, rank)``.
+    Returns ``(node, rank)``; with ``checkpoint_every`` set the ranks come
+    back checkpointed and the cached edge table is released.
     """
     spark = edges.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -68,6 +69,10 @@ def pagerank(
         )
         if checkpoint_every and i % checkpoint_every == 0 and i < rounds:
             ranks = ranks.checkpoint(eager=True)
+    if checkpoint_every:
+        # The final ranks are materialised before the cached edges are released.
+        ranks = ranks.checkpoint(eager=True)
+        weighted.unpersist()
     return ranks
 
 
