@@ -72,9 +72,23 @@ def share_split(df: DataFrame, train_share: float, seed: int, key_cols: Sequence
     return train, test
 
 
+def _fraction_of(strata_col: str, fractions: Mapping) -> Column:
+    pairs = []
+    for k, v in fractions.items():
+        pairs += [F.lit(k), F.lit(float(v))]
+    return F.element_at(F.create_map(*pairs), F.col(strata_col))
+
+
 def stratified_sample(df: DataFrame, strata_col: str, fractions: Mapping, seed: int) -> DataFrame:
-    """Bernoulli sample per stratum; sizes are only expected (``sampleBy``)."""
-    return df.sampleBy(strata_col, dict(fractions), seed)
+    """Bernoulli sample per stratum without replacement; sizes are only expected.
+
+    A row is kept when its draw ``key_uniform(seed, all columns)`` falls below
+    its stratum's fraction.  The draw depends on the row's values, not on
+    partitioning or row order, so a recomputed partition (after a lost
+    executor, or behind a shuffle) keeps exactly the same rows.
+    """
+    u = key_uniform(seed, *df.columns)
+    return df.where(F.col(strata_col).isin(list(fractions)) & (u < _fraction_of(strata_col, fractions)))
 
 
 def stratified_sample_exact(
@@ -86,12 +100,14 @@ def stratified_sample_exact(
 ) -> DataFrame:
     """Keep exactly ceil(f * n) rows of each stratum, chosen by random draw.
 
-    Each row gets a draw u; rows of a stratum fall into buckets of u, and only
-    the one bucket where the quota is reached is ranked with a window, so no
-    task ever ranks a whole stratum.
+    Each row gets a draw u from a hash of the seed and its values (so every
+    evaluation of the plan assigns the same draws, whatever the partitioning);
+    rows of a stratum fall into buckets of u, and only the one bucket where
+    the quota is reached is ranked with a window, so no task ever ranks a
+    whole stratum.
     """
     strata = list(fractions)
-    cand = df.where(F.col(strata_col).isin(strata)).withColumn("_u", F.rand(seed))
+    cand = df.where(F.col(strata_col).isin(strata)).withColumn("_u", key_uniform(seed, *df.columns))
     counts = {r[0]: r[1] for r in cand.groupBy(strata_col).count().collect()}
     quota = {k: math.ceil(counts.get(k, 0) * fractions[k]) for k in strata}
     nbuck = {k: max(1, math.ceil(counts.get(k, 0) / rows_per_bucket)) for k in strata}
