@@ -31,13 +31,13 @@ def random_split_column(
 ) -> DataFrame:
     """Label each row with the part it falls into, by normalised weight.
 
-    With ``key_cols`` the draw is a hash of the seed and keys: rows with equal
-    keys land together and the result is independent of partitioning.
-    Without them it is ``rand(seed)``.
+    The draw is a hash of the seed and ``key_cols`` (all columns when none are
+    given): rows with equal keys land together, and the result does not depend
+    on partitioning or row order, so a recomputed partition splits the same way.
     """
     total = float(sum(weights))
     names = list(names) if names else [str(i) for i in range(len(weights))]
-    u = key_uniform(seed, *key_cols) if key_cols else F.rand(seed)
+    u = key_uniform(seed, *(key_cols or df.columns))
     withu = df.withColumn("_u", u)
     bounds, acc = [], 0.0
     for w in weights[:-1]:
