@@ -59,3 +59,27 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def persist_for_passes(df: DataFrame) -> DataFrame:
+    """Keep ``df`` in memory, spilling to disk, for jobs that read it many times (model fitting).
+
+    Parsing and feature building then run once instead of once per pass.
+    Callers release it with ``unpersist`` once the passes are done.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and return it read back.
+
+    Used for a job's final output when its inputs are cached for the job
+    only: the output no longer depends on the cache (or on the lineage
+    behind it) once it is written.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
