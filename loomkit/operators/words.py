@@ -30,12 +30,19 @@ def with_token_count(lines: DataFrame, line_col: str = "line", out_col: str = "n
     return lines.withColumn(out_col, space_token_count(line_col))
 
 
-def lines_by_token_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Every line with its token count, globally sorted by that count ascending."""
-    return (
-        lines.select(space_token_count(line_col).alias("n_tokens"), F.col(line_col).alias("line"))
-        .orderBy("n_tokens")
+def lines_by_token_count(lines: DataFrame, line_col: str = "line", tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Every line with its token count, globally sorted by that count ascending.
+
+    The sort key continues with the line text and ``tiebreak`` columns, so the
+    range partitioner can split a count (or a line, such as the empty line)
+    shared by a large share of all rows over many partitions.
+    """
+    keyed = lines.select(
+        space_token_count(line_col).alias("n_tokens"), F.col(line_col).alias("line"),
+        *[F.col(c).alias(f"_tb{i}") for i, c in enumerate(tiebreak)],
     )
+    extra = [f"_tb{i}" for i in range(len(tiebreak))]
+    return keyed.orderBy("n_tokens", "line", *extra).select("n_tokens", "line")
 
 
 def longest_line(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -74,7 +74,7 @@ def lines_containing_letters(spark: SparkSession, root: str, substrings=("o", "l
 
 def lines_by_token_count(spark: SparkSession, root: str) -> DataFrame:
     """Every line with its word count, sorted by the count."""
-    return words.lines_by_token_count(read_table(spark, root, "doc_lines"))
+    return words.lines_by_token_count(read_table(spark, root, "doc_lines"), tiebreak=("path", "line_no"))
 
 
 def tokens_per_file(spark: SparkSession, root: str) -> DataFrame:

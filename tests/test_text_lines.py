@@ -54,3 +54,25 @@ def test_lines_by_token_count(spark, sf001):
 def test_tokens_per_file(spark, sf001, odd):
     assert_same_rows(text_lines.tokens_per_file(spark, sf001), sf001, text_lines.TOKENS_PER_FILE_SQL)
     assert_same_rows(text_lines.tokens_per_file(spark, odd), odd, text_lines.TOKENS_PER_FILE_SQL)
+
+
+def test_sort_splits_a_count_shared_by_most_lines(spark):
+    from pyspark.sql import functions as F
+
+    from loomkit.operators import words
+
+    # Made-up lines: most are empty, so one token count holds most rows.
+    rows = [("f", i, "" if i % 10 else "a b c") for i in range(4000)]
+    df = spark.createDataFrame(rows, "path string, line_no int, line string")
+    out = words.lines_by_token_count(df, tiebreak=("path", "line_no"))
+    # Adaptive execution would merge these few rows into one partition; look at the plain range split.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        sizes = [r[1] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(key, before)
+    assert max(sizes) < 0.5 * sum(sizes)
+    counts = [r.n_tokens for r in out.collect()]
+    assert counts == sorted(counts)
