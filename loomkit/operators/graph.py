@@ -1,11 +1,11 @@
 """Link-graph operators: distinct edges, adjacency lists and PageRank.
 
-PageRank keeps the edge table hash-partitioned by source and cached, and the
-ranks come out of each round's ``groupBy(dst)`` hash-partitioned by node with
-the same partition count, so the per-round join needs no exchange of the edge
-table: only the rank contributions are shuffled, after a map-side partial sum
-(which also absorbs hot targets).  Lineage is cut with a reliable checkpoint
-in the shared checkpoint folder every few rounds.
+PageRank keeps the edge table hash-partitioned by ``(source, salt)`` and
+cached, so the edges are shuffled once; each round shuffles only the ranks
+(one row per node, one per salt for hot sources) to meet them, and the rank
+contributions, after a map-side partial sum that also absorbs hot targets.
+Lineage is cut with a reliable checkpoint in the shared checkpoint folder
+every few rounds.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.session import shared_root
+from loomkit.session import persist_for_passes, shared_root
 
 
 def distinct_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -48,20 +48,51 @@ def pagerank(
     received a contribution keep a rank, and nodes without a rank send nothing.
     Returns ``(node, rank)``; with ``checkpoint_every`` set the ranks come
     back checkpointed and the cached edge table is released.
+
+    A source whose out-degree exceeds one partition's fair share of the edges
+    is *hot*: its edges are spread over several salts (by a hash of the
+    target) and its rank row is replicated once per salt, so no task holds
+    all edges of one source.  The hot list has at most ``num_partitions``
+    rows and travels inside the plan as a literal map.  Without hot sources
+    the edges are partitioned by source alone.
     """
     spark = edges.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = distinct_edges(edges, src, dst).select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-    weighted = (
-        pairs.withColumn("w", 1.0 / F.count(F.lit(1)).over(_by_src()))
-        .repartition(n, "src")
-        .persist()
+    # The distinct edges feed the degree total, the hot list and the weighted edges;
+    # they are kept only until the weighted edges are cached.
+    pairs = persist_for_passes(
+        distinct_edges(edges, src, dst).select(F.col(src).alias("src"), F.col(dst).alias("dst"))
     )
+    # Counting the distinct edges also fills their cache.
+    total = pairs.count()
+    degrees = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    # Salts per hot source, proportional to its share of all edges.  A hot source
+    # holds more than total / n edges, so there are at most n of them.
+    hot_rows = degrees.where(F.col("deg") * n > total).select(
+        "src", F.least(F.lit(n), F.ceil(F.col("deg") * n / F.lit(max(total, 1)))).cast("int").alias("k")
+    ).collect()
+    salts = _salt_lookup({r.src: r.k for r in hot_rows})
+    keys = ["src", "salt"] if hot_rows else ["src"]
+    weighted = pairs.join(degrees, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w"))
+    if hot_rows:
+        weighted = weighted.withColumn("salt", F.pmod(F.xxhash64("dst"), salts(F.col("src"))).cast("int"))
+    # Partitioned and sorted by the join keys once, so no round shuffles or sorts the edges again.
+    weighted = persist_for_passes(weighted.repartition(n, *keys).sortWithinPartitions(*keys))
+    weighted.count()
+    pairs.unpersist()
     if checkpoint_every and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
-    ranks = weighted.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
+    ranks = degrees.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
     for i in range(1, rounds + 1):
-        contribs = weighted.join(ranks, weighted.src == ranks.node).select(
+        if hot_rows:
+            salted = ranks.select(
+                F.col("node").alias("src"),
+                F.explode(F.sequence(F.lit(0), salts(F.col("node")) - 1)).alias("salt"),
+                "rank",
+            )
+        else:
+            salted = ranks.select(F.col("node").alias("src"), "rank")
+        contribs = weighted.join(salted, keys).select(
             F.col("dst").alias("node"), (F.col("rank") * F.col("w")).alias("c")
         )
         ranks = contribs.groupBy("node").agg(
@@ -76,7 +107,12 @@ def pagerank(
     return ranks
 
 
-def _by_src():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("src")
+def _salt_lookup(salts_by_node: dict):
+    """Column function giving each node's number of salts (1 for nodes not listed)."""
+    if not salts_by_node:
+        return lambda node: F.lit(1)
+    pairs = []
+    for node, k in salts_by_node.items():
+        pairs += [F.lit(node), F.lit(int(k))]
+    table = F.create_map(*pairs)
+    return lambda node: F.coalesce(F.element_at(table, node), F.lit(1))

@@ -55,3 +55,14 @@ def test_rejected_lines_are_written(spark, odd, tmp_path):
     assert rejected.count() == parsed.where(~F.col("_valid")).count()
     nodes = [r.node for r in ranks.collect()]
     assert nodes == sorted(nodes)
+
+
+def test_pagerank_with_a_hot_source_matches_brute_force(spark):
+    # A made-up graph where node "h" holds most edges, so it is split over salts.
+    pairs = [("h", f"t{i}") for i in range(60)] + [(f"t{i}", "h") for i in range(0, 60, 3)] + [("t1", "t2"), ("h", "h")]
+    df = spark.createDataFrame(pairs, "src string, dst string")
+    got = {r.node: r.rank for r in graph.pagerank(df, 4, num_partitions=4, checkpoint_every=2).collect()}
+    want = _brute_pagerank(pairs, 4)
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], rel=1e-12)
