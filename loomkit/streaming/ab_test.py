@@ -6,8 +6,10 @@ and each file delivery (all rows with one ``path`` and ``modified_at``) is
 reduced to two small group summaries written to a folder named after the
 micro-batch.  Writing by batch id with overwrite makes a replayed batch
 replace its own output, so together with the checkpoint every delivery is
-counted exactly once across stops and restarts.  After each batch the test
-over all summaries so far is written as the latest result.
+counted exactly once across stops and restarts.  Each batch also adds its
+sums to the running sums written after the previous batch (one row, kept per
+batch id) and writes the test over all samples so far as the latest result,
+so the work per batch does not grow with the number of batches.
 
 The per-delivery summaries also serve the windowed test: deliveries are
 numbered in ``(modified_at, path)`` order with distributed running sums, and a
@@ -33,6 +35,7 @@ LANDED_SCHEMA = T.StructType(
 )
 
 DELIVERY = ["path", "modified_at"]
+SUMS = ["n0", "s0", "q0", "n1", "s1", "q1"]
 
 
 def _handle_batch(state_dir: str):
@@ -43,12 +46,23 @@ def _handle_batch(state_dir: str):
             f"{state_dir}/rejected/batch_id={batch_id}"
         )
         valid = parsed.where("_valid")
+        summaries_path = f"{state_dir}/summaries/batch_id={batch_id}"
         welch.group_summaries(valid, DELIVERY, "is_experiment", "value").write.mode("overwrite").parquet(
-            f"{state_dir}/summaries/batch_id={batch_id}"
+            summaries_path
         )
         parsed.unpersist()
-        latest = cumulative_test(spark, state_dir).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        latest.write.mode("overwrite").parquet(f"{state_dir}/updates/batch_id={batch_id}")
+        # Running sums: this batch's sums plus those after the previous batch (one row each),
+        # so each batch reads a constant amount of state, and a replayed batch rebuilds the same row.
+        this = welch.pivot_groups(spark.read.parquet(summaries_path), [], "is_experiment")
+        if batch_id > 0:
+            this = this.unionByName(spark.read.parquet(f"{state_dir}/totals/batch_id={batch_id - 1}"))
+        totals = this.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in SUMS])
+        totals.write.mode("overwrite").parquet(f"{state_dir}/totals/batch_id={batch_id}")
+        written = spark.read.parquet(f"{state_dir}/totals/batch_id={batch_id}")
+        result = welch.with_p_value(written.select(*welch.welch_columns(written))).withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint")
+        )
+        result.write.mode("overwrite").parquet(f"{state_dir}/latest")
 
     return handle
 
@@ -79,9 +93,8 @@ def delivery_summaries(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def cumulative_test(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Welch's test over every sample written so far."""
-    sums = welch.pivot_groups(delivery_summaries(spark, state_dir), [], "is_experiment")
-    return welch.with_p_value(sums.select(*welch.welch_columns(sums)))
+    """Welch's test over every sample so far, as written after the latest batch."""
+    return spark.read.parquet(f"{state_dir}/latest").drop("batch_id")
 
 
 def windowed_test(summaries: DataFrame, peace_period: int = 0, window_size: int = 0) -> DataFrame:
