@@ -101,8 +101,12 @@ def learn_vocabulary(tf: DataFrame, vocab_size: int, min_df: int) -> DataFrame:
 
 
 def vocabulary_counts(tf: DataFrame, vocabulary: DataFrame, id_col: str) -> DataFrame:
-    """``(id, term, index, count)`` for the terms of ``vocabulary`` (a small ``(term, index)`` table)."""
-    return tf.join(F.broadcast(vocabulary), "term").select(id_col, "term", "index", F.col("tf").alias("count"))
+    """``(id, term, index, count)`` for the terms of ``vocabulary``, a ``(term, index)`` table.
+
+    A learned vocabulary holds at most ``vocab_size`` rows; a vocabulary given
+    by the caller is broadcast only after its row count is checked.
+    """
+    return tf.join(broadcast_if_small(vocabulary), "term").select(id_col, "term", "index", F.col("tf").alias("count"))
 
 
 def count_vectorize(df: DataFrame, id_col: str, terms_col: str, vocab_size: int = 3, min_df: int = 2) -> DataFrame:
