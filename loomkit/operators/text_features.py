@@ -3,9 +3,12 @@
 All operators take a DataFrame with an id column and an ``array<string>``
 column of terms and return long-format rows ``(id, term, ...)``.  Term counts
 are aggregated per ``(id, term)`` with a map-side partial aggregate, so a hot
-term never reaches one task as raw occurrences.  Per-term tables (document
-frequencies) join back either broadcast, when their row count is proven
-small, or by a shuffle join that adaptive execution splits on skewed terms.
+term never reaches one task as raw occurrences.  The per-term document
+frequencies join back without a hint: adaptive execution measures the
+finished aggregate and broadcasts it only when it is small, and otherwise
+keeps a shuffle join whose skewed partitions (common terms) it splits.  A
+hint would need the table's size up front, which for document frequencies
+means computing them twice.
 """
 
 from __future__ import annotations
@@ -77,7 +80,7 @@ def tfidf(df: DataFrame, id_col: str, terms_col: str) -> DataFrame:
     idf = document_frequencies(rows, terms_col).select(
         "term", F.log((F.lit(n_docs) + 1.0) / (F.col("df") + 1.0)).alias("idf")
     )
-    return tf.join(broadcast_if_small(idf), "term").select(
+    return tf.join(idf, "term").select(
         id_col, "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")
     )
 
