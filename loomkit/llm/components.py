@@ -12,9 +12,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Return ``(id, component)`` for every id in ``links(a, b)``; ``component`` is the smallest id reachable.
 
     Each pass moves every node to the neighbour (or itself) that comes first
-    in a random order drawn anew for the pass, then drops links that have
-    become loops.  The number of nodes shrinks by a constant factor per pass,
-    for chains as well as for stars.  Every pass is written to the shared
+    in some order, then drops links that have become loops.  Passes take turns
+    between the order of ids, which folds up groups around their smallest id at
+    once, and a new random order, which shrinks chains by a constant factor.  Every pass is written to the shared
     folder, so a lost executor costs at most one pass.  An empty link table
     gives an empty result.
     """
@@ -24,10 +24,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots, turn = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("root", F.col("id")), 0
     while not edges.isEmpty():
         both = edges.select("a", "b").union(edges.select("b", "a"))
-        first = F.min(F.struct(F.xxhash64("b", F.lit(turn)).alias("order"), F.col("b").alias("to")))
+        order_a, order_b = (F.xxhash64(c, F.lit(turn)) if turn % 2 else F.col(c) for c in "ab")
+        first = F.min(F.struct(order_b.alias("order"), F.col("b").alias("to")))
         moves = both.groupBy("a").agg(first.alias("next")).select(
             F.col("a").alias("node"),
-            F.when(F.col("next.order") < F.xxhash64("a", F.lit(turn)), F.col("next.to")).otherwise(F.col("a")).alias("to"),
+            F.when(F.col("next.order") < order_a, F.col("next.to")).otherwise(F.col("a")).alias("to"),
         )
         moves = write_and_read(moves, "moves")
         roots = write_and_read(

@@ -12,9 +12,9 @@ at similarity 0.8 shares no table with probability 0.0015, at 0.85 with 0.0002.
 
 Documents with equal sets are one representative from the start.  Within a
 table's bucket, members are first compared with one leader, then with another
-drawn at random per bucket, and only pairs whose documents are still in
-different components are compared one by one.  A large group of copies
-therefore costs a few comparisons per member instead of one per pair.
+drawn at random per bucket.  Where a bucket's documents are still in different
+components, those that share a rare shingle are compared one by one.  A large
+group of copies therefore costs a few comparisons per member, not one per pair.
 """
 
 from __future__ import annotations
@@ -109,6 +109,34 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * either).select("a", "b")
 
 
+def _pairs_sharing_rare_shingles(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``(a, b)`` of different components in ``apart(id, component)`` that can reach the similarity.
+
+    Similar sets share one of their rarest shingles (the prefix filter).  A copy edited too much to be linked has
+    only its own edits there and meets nobody, however large the group it comes from.
+    """
+    rows = write_and_read(
+        apart.join(sets, "id").select("id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "shingles"
+    )
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
+    per_id = Window.partitionBy("id")
+    rare = rows.join(shared, "shingle").withColumn("m", F.count("*").over(per_id))
+    rare = rare.withColumn("place", F.row_number().over(per_id.orderBy("found", "shingle")))
+    # Shingles that nobody shares come first in the order and take up places.
+    rare = rare.withColumn("at", F.col("n") - F.col("m") + F.col("place"))
+    rare = rare.where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+    rare = write_and_read(rare.select("shingle", "id", "component", "n", "at"), "rare")
+    mixed = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rare = rare.join(mixed.select("shingle"), "shingle")
+    # The smaller set needs fewer places to meet the larger one's.
+    small = rare.where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)) + 1)
+    large = rare.select("shingle", F.col("id").alias("b"), F.col("component").alias("other"), F.col("n").alias("m"), F.col("at").alias("b_at"))
+    reach = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("b_at")) + 1
+    alike = (F.col("component") != F.col("other")) & (F.col("n") <= F.col("m")) & (100 * F.col("n") >= percent * F.col("m"))
+    alike &= (100 + percent) * reach >= percent * (F.col("n") + F.col("m"))
+    return small.join(large, "shingle").where(alike).select(F.col("id").alias("a"), "b")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group near-duplicate documents: ``(doc_id, n_shingles, component_id, kept)``, one row per row of ``docs``.
 
@@ -137,16 +165,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     links = _confirmed(buckets.select(F.col("leader").alias("a"), F.col("id").alias("b")).where("a < b").distinct(), sets, percent)
     links = write_and_read(links, "links")
     groups = write_and_read(connected_components(links), "groups")
-    for one_by_one in (False, True):
+    for last in (False, True):
         placed = buckets.select("bucket", "id").join(groups, "id", "left")
         placed = placed.select("bucket", "id", F.coalesce("component", "id").alias("component"))
         # Buckets whose members are still apart.
         placed = placed.withColumn("low", F.min("component").over(bucket)).withColumn("high", F.max("component").over(bucket))
-        placed = placed.where("low < high").drop("low", "high")
-        if one_by_one:
-            placed = write_and_read(placed, "apart")
-            other = placed.select("bucket", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = placed.join(other, "bucket").where("component < other").select(F.col("id").alias("a"), "b")
+        placed = placed.where("low < high")
+        if last:
+            pairs = _pairs_sharing_rare_shingles(placed.select("id", "component").distinct(), sets, percent)
         else:
             drawn = F.min(F.struct(F.xxhash64("id", "bucket").alias("order"), "id", "component")).over(bucket)
             pairs = placed.withColumn("leader", drawn).where("component <> leader.component")
@@ -159,6 +185,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     named = same.select("set_a", "set_b", F.col("r.doc_id").alias("id")).join(groups, "id", "left")
     named = named.select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
+    named = write_and_read(named, "names")
     found = sketches.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"])
     out = docs.select("doc_id").join(found.select("doc_id", "n_shingles", "component_id"), "doc_id", "left")
     out = out.select(
