@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm import decontamination, language_id, line_dedup, mixing, near_duplicates, nearest_neighbours, quality, sharding, toxicity
+from loomkit.llm import decontamination, language_id, line_dedup, mixing, near_duplicates, nearest_neighbours, quality, sharding, substring_dedup, toxicity
 from loomkit.llm.samples import labelled_sample
 from loomkit.sources.tables import table_path
 
@@ -27,6 +27,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def distinct_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of 35 words or more that occur elsewhere, as a digest of what stays."""
+    return substring_dedup.remove_repeated_passages(_table(spark, folder, "documents"), digest=True)
+
+
 def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every document that repeat no earlier line."""
     return line_dedup.kept_lines(_table(spark, folder, "documents"))
