@@ -24,7 +24,7 @@ from loomkit.llm.wordhash import Words, hash_runs, hash_words
 from loomkit.session import write_and_read
 
 PHRASE_WORDS = 12
-INDEX_WORDS = 1 << 20
+INDEX_WORDS = 1 << 19
 
 
 def _segments(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,7 +167,7 @@ def cut_texts(docs: DataFrame, window: int) -> DataFrame:
     anchors = write_and_read(given.select(key, "text").mapInArrow(_anchors(window), "text_key bigint, anchor bigint"), "anchors")
     twice = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     # One entry per anchor of one text: never longer than the text.
-    mine = anchors.distinct().join(twice, "anchor").groupBy("text_key").agg(F.collect_list("anchor").alias("anchors"))
+    mine = anchors.join(twice, "anchor").groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"))
     texts = given.groupBy(key).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     texts = write_and_read(texts.join(mine, "text_key"), "texts")
     segments = texts.select("text_key", "text", "anchors").mapInArrow(_cut(window), "text_key bigint, start int, anchor bigint, passage string")
