@@ -65,7 +65,7 @@ def auc(df: DataFrame, score: str, positive: str, n_buckets: int | None = None)
     where tp_above counts the positives with a strictly higher score.
     """
     cum, p_total, n_total = cumulative_counts(df, score, positive, n_buckets)
-    area = F.col("neg") * (2 * (F.col("cum_pos") - F.col("pos")) + F.col("pos"))
+    area = F.col("neg").cast("double") * (2 * (F.col("cum_pos") - F.col("pos")) + F.col("pos"))
     denom = 2.0 * p_total * n_total
     return cum.agg((F.sum(area) / F.lit(denom) if denom else F.lit(None).cast("double")).alias("auc"))
 
@@ -99,7 +99,7 @@ def auc_binned(df: DataFrame, score: str, positive: str, bins: int = 1000, n_buc
         F.coalesce(F.lag("tp").over(w), F.lit(0)).alias("tp0"),
     )
     denom = 2.0 * p_total * n_total
-    area = (F.col("fp") - F.col("fp0")) * (F.col("tp") + F.col("tp0"))
+    area = (F.col("fp") - F.col("fp0")).cast("double") * (F.col("tp") + F.col("tp0"))
     return seg.agg((F.sum(area) / F.lit(denom) if denom else F.lit(None).cast("double")).alias("auc"))
 
 

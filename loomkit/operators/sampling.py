@@ -82,13 +82,16 @@ def _fraction_of(strata_col: str, fractions: Mapping) -> Column:
 def stratified_sample(df: DataFrame, strata_col: str, fractions: Mapping, seed: int) -> DataFrame:
     """Bernoulli sample per stratum without replacement; sizes are only expected.
 
-    A row is kept when its draw ``key_uniform(seed, all columns)`` falls below
-    its stratum's fraction.  The draw depends on the row's values, not on
+    A row is kept when its draw ``key_uniform(seed, all columns, copy number)``
+    falls below its stratum's fraction, so copies of a row are drawn one by one.
+    The draw depends on the row's values, not on
     partitioning or row order, so a recomputed partition (after a lost
     executor, or behind a shuffle) keeps exactly the same rows.
     """
-    u = key_uniform(seed, *df.columns)
-    return df.where(F.col(strata_col).isin(list(fractions)) & (u < _fraction_of(strata_col, fractions)))
+    rows = df.where(F.col(strata_col).isin(list(fractions))).groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    copies = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))))
+    u = key_uniform(seed, *df.columns, "_copy")
+    return copies.where(u < _fraction_of(strata_col, fractions)).select(df.columns)
 
 
 def stratified_sample_exact(

@@ -64,6 +64,9 @@ def correlation_matrix(df: DataFrame, vector_col: str, method: str = "pearson")
     spark = df.sparkSession
     matrix = Correlation.corr(df.select(vector_col), vector_col, method).first()[0].toArray()
     d = matrix.shape[0]
+    # A constant dimension correlates with nothing, itself included.
+    spread = df.select(Summarizer.variance(F.col(vector_col))).first()[0].toArray()
+    matrix[spread == 0, :] = matrix[:, spread == 0] = math.nan
     rows = [(i, j, None if math.isnan(matrix[i, j]) else float(matrix[i, j])) for i in range(d) for j in range(d)]
     return spark.createDataFrame(rows, "i int, j int, r double")
 
@@ -116,7 +119,7 @@ def chisq_independence(df: DataFrame, row_key: str, col_key: str) -> DataFrame:
     joined = cells.join(rows, row_key).join(cols, col_key)
     agg = joined.agg(
         F.sum("o").cast("bigint").alias("n"),
-        F.sum(F.col("o") * F.col("o") / (F.col("_row_total") * F.col("_col_total"))).alias("s"),
+        F.sum(F.col("o").cast("double") * F.col("o") / (F.col("_row_total").cast("double") * F.col("_col_total"))).alias("s"),
         F.count_distinct(row_key).alias("nr"),
         F.count_distinct(col_key).alias("nc"),
     )

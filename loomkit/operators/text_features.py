@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomkit.functions.hashing import hash_bucket
-from loomkit.session import broadcast_if_small
 
 
 def english_stop_words() -> list[str]:
@@ -109,7 +108,7 @@ def vocabulary_counts(tf: DataFrame, vocabulary: DataFrame, id_col: str) -> Data
     A learned vocabulary holds at most ``vocab_size`` rows; a vocabulary given
     by the caller is broadcast only after its row count is checked.
     """
-    return tf.join(broadcast_if_small(vocabulary), "term").select(id_col, "term", "index", F.col("tf").alias("count"))
+    return tf.join(vocabulary, "term").select(id_col, "term", "index", F.col("tf").alias("count"))
 
 
 def count_vectorize(df: DataFrame, id_col: str, terms_col: str, vocab_size: int = 3, min_df: int = 2) -> DataFrame:
@@ -136,7 +135,7 @@ def fixed_vocabulary_counts(df: DataFrame, id_col: str, terms_col: str, vocabula
 
 
 def average_word_vectors(
-    df: DataFrame, id_col: str, terms_col: str, vector_size: int = 50, min_count: int = 5, seed: int = 42,
+    df: DataFrame, id_col: str, terms_col: str, vector_size: int = 50, min_count: int = 0, seed: int = 42,
     max_iter: int = 1,
 ) -> DataFrame:
     """Train Spark's Word2Vec on the term arrays; each row becomes the mean of its word vectors.

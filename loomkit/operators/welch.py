@@ -50,8 +50,8 @@ def welch_columns(df: DataFrame, with_variances: bool = True) -> list[Column]:
     v0, v1 = _var(F.col("s0"), F.col("q0"), n0), _var(F.col("s1"), F.col("q1"), n1)
     a, b = v1 / n1, v0 / n0
     ready = (n0 >= 2) & (n1 >= 2)
-    t = F.when(ready, (m1 - m0) / F.sqrt(a + b))
-    dof = F.when(ready, (a + b) * (a + b) / (a * a / (n1 - 1) + b * b / (n0 - 1)))
+    t = F.when(ready, F.try_divide(m1 - m0, F.sqrt(a + b)))
+    dof = F.when(ready, F.try_divide((a + b) * (a + b), a * a / (n1 - 1) + b * b / (n0 - 1)))
     cols = [n0.cast("bigint").alias("n0"), n1.cast("bigint").alias("n1"), m0.alias("mean0"), m1.alias("mean1")]
     if with_variances:
         cols += [v0.alias("var0"), v1.alias("var1")]

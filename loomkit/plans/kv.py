@@ -44,7 +44,7 @@ def parse_kv(lines: DataFrame) -> DataFrame:
     """``(key int, value string)`` of every line; a key that is not a 32-bit integer is null."""
     parts = _parts()
     first = F.element_at(parts, 1)
-    key = F.when(first.rlike("^-?[0-9]+$"), F.expr("try_cast(element_at(split(line, '\\u0001', -1), 1) AS INT)"))
+    key = F.when(first.rlike("^-?[0-9]+\\z"), F.expr("try_cast(element_at(split(line, '\\u0001', -1), 1) AS INT)"))
     value = F.when(F.size(parts) >= 2, F.element_at(parts, 2))
     return lines.select(key.cast("int").alias("key"), value.alias("value"))
 
@@ -74,7 +74,7 @@ def kv_row_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _trim_controls(c: Column) -> Column:
-    return F.regexp_replace(c, "^[\\x00-\\x20]+|[\\x00-\\x20]+$", "")
+    return F.regexp_replace(c, "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
 
 
 def kv_fields_as_strings(spark: SparkSession, root: str, names=None) -> DataFrame:

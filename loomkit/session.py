@@ -1,4 +1,4 @@
-"""Session helpers: shared work folders and size-checked broadcasts.
+"""Session helpers: shared work folders, caching and written results.
 
 Jobs that must write (outputs, lineage cuts, landing tables) write below the
 shared folder that the cluster names in ``spark.checkpoint.dir``.  That folder
@@ -11,10 +11,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Row count below which a lookup table is shipped to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -50,17 +46,6 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out to be large; in that case the plain DataFrame is
-    returned and the planner picks a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def persist_for_passes(df: DataFrame) -> DataFrame:
     """Keep ``df`` in memory, spilling to disk, for jobs that read it many times (model fitting).
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loomkit.functions.text import split_dropping_trailing
 
 # A decimal number with an optional exponent.
-DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def parse_ab(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -32,7 +32,7 @@ def write_pairs(df: DataFrame, key: str, value: str, path: str, sort: bool = Fal
 def read_pairs(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
     """Parse ``(key,value)`` lines back; the value is the digits after the last comma."""
     lines = read_lines(spark, path)
-    pattern = r"^\((.*),(-?[0-9]+)\)$"
+    pattern = r"(?s)^\((.*),(-?[0-9]+)\)\z"
     return lines.select(
         F.regexp_extract("line", pattern, 1).alias(key),
         F.regexp_extract("line", pattern, 2).cast("bigint").alias(value),

@@ -47,9 +47,11 @@ def _handle_batch(state_dir: str):
         )
         valid = parsed.where("_valid")
         summaries_path = f"{state_dir}/summaries/batch_id={batch_id}"
-        welch.group_summaries(valid, DELIVERY, "is_experiment", "value").write.mode("overwrite").parquet(
-            summaries_path
-        )
+        summaries = welch.group_summaries(valid, DELIVERY, "is_experiment", "value")
+        # A delivery without valid lines still counts as one.
+        no_samples = [F.lit(0).cast(summaries.schema[c].dataType).alias(c) for c in ("n", "s", "q")]
+        every = parsed.select(*DELIVERY).distinct().select(*DELIVERY, F.lit(False).alias("is_experiment"), *no_samples)
+        summaries.unionByName(every).write.mode("overwrite").parquet(summaries_path)
         parsed.unpersist()
         # Running sums: this batch's sums plus those after the previous batch (one row each),
         # so each batch reads a constant amount of state, and a replayed batch rebuilds the same row.
