@@ -88,12 +88,20 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct().select("at.*")
     full = _lines(docs).join(wanted, ["doc_id", "line_no"], "left_semi")
     full = full.select(F.struct("doc_id", "line_no").alias("at"), _word_hashes(F.col("line")).alias("words"))
-    full = full.groupBy("at").agg(F.first("words").alias("words"))
-    both = pairs.join(full.select(F.col("at").alias("a"), F.col("words").alias("left")), "a")
-    both = both.join(full.select(F.col("at").alias("b"), F.col("words").alias("right")), "b")
+    full = write_and_read(full.dropDuplicates(["at"]), "words")
+    # One earlier line is reason enough to go: most lines are settled by their first candidate.
+    first = pairs.groupBy("b").agg(F.min("a").alias("a"))
+    settled = write_and_read(_alike(first, full, percent), "repeats")
+    repeats = settled.union(_alike(pairs.join(settled, "b", "left_anti"), full, percent))
+    return firsts.select("doc_id", "line_no"), repeats.select("b.*")
+
+
+def _alike(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``b`` of pairs ``(a, b)`` whose full word sets reach the similarity."""
+    both = pairs.join(lines.select(F.col("at").alias("a"), F.col("words").alias("left")), "a")
+    both = both.join(lines.select(F.col("at").alias("b"), F.col("words").alias("right")), "b")
     common = F.size(F.array_intersect("left", "right"))
-    alike = both.where(100 * common >= percent * (F.size("left") + F.size("right") - common))
-    return firsts.select("doc_id", "line_no"), alike.select("b.*").distinct()
+    return both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("b").distinct()
 
 
 def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
