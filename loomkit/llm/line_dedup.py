@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from loomkit.session import write_and_read
 
 RANKS = 1 << 13
+# Bitmaps of 64 bits that stand for a line's words.
+BITMAPS = 4
 
 
 def _word_hashes(line: Column) -> Column:
-    words = F.filter(F.array_distinct(F.split(line, r"[ \t\x0B\f\r]+")), lambda w: w != "")
+    words = F.array_remove(F.array_distinct(F.split(line, r"[ \t\x0B\f\r]+")), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
@@ -52,6 +54,15 @@ def _ordered(line: Column, ranks: Column) -> Column:
     return F.sort_array(F.transform(_word_hashes(line), number))
 
 
+def _bitmap(words: Column, k: int) -> Column:
+    """One bit for every word that belongs to bitmap ``k``."""
+    def bit(w: Column) -> Column:
+        one = F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(63).cast("int"))
+        return F.when(F.shiftrightunsigned(w, 6).bitwiseAND(BITMAPS - 1) == k, one).otherwise(0)
+
+    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseOR(bit(w)))
+
+
 def _ceil(a: Column, b: int) -> Column:
     return F.floor((a + b - 1) / b).cast("int")
 
@@ -62,27 +73,29 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
     Both have ``doc_id`` and ``line_no``; similarity is the Jaccard index in percent.
     """
     ranks = _rarity(docs)
-    sets = _lines(docs).select("doc_id", "line_no", _ordered(F.col("line"), ranks).alias("words")).where("size(words) > 0")
+    # A filter on the words themselves would be evaluated below the projection and order them twice.
+    lines = _lines(docs).where(F.col("line").rlike(r"[^ \t\x0B\f\r]"))
+    sets = lines.select("doc_id", "line_no", _ordered(F.col("line"), ranks).alias("words"))
     probe = F.size("words") - _ceil(F.size("words") * percent, 100) + 1
-    bits = F.aggregate("words", F.lit(0).cast("bigint"), lambda b, w: b.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(63).cast("int"))))
+    bitmaps = [f"bits_{k}" for k in range(BITMAPS)]
+    bits = [_bitmap(F.col("words"), k).alias(name) for k, name in enumerate(bitmaps)]
     keyed = sets.select(
         F.xxhash64(F.lit(1), "words").alias("set_a"), F.xxhash64(F.lit(2), "words").alias("set_b"),
-        F.struct("doc_id", "line_no", F.size("words").alias("n"), bits.alias("bits"), F.slice("words", F.lit(1), probe).alias("prefix")).alias("first"),
+        F.struct("doc_id", "line_no", F.size("words").alias("n"), *bits, F.slice("words", F.lit(1), probe).alias("prefix")).alias("first"),
     )
     firsts = write_and_read(keyed.groupBy("set_a", "set_b").agg(F.min("first").alias("first")).select("first.*"), "lines")
 
-    entries = firsts.select("doc_id", "line_no", "n", "bits", F.posexplode("prefix").alias("at", "word"))
-    longer = entries.select("word", *[F.col(c).alias(f"y_{c}") for c in ("doc_id", "line_no", "n", "bits", "at")])
-    # The shorter set of a pair needs only this many words to meet the longer one's prefix.
-    shorter = entries.where(F.col("at") < F.col("n") - _ceil(F.col("n") * 2 * percent, 100 + percent) + 1)
-    shared = _ceil((F.col("n") + F.col("y_n")) * percent, 100 + percent)
-    x = F.struct("doc_id", "line_no")
-    y = F.struct(F.col("y_doc_id").alias("doc_id"), F.col("y_line_no").alias("line_no"))
-    candidates = shorter.join(longer, "word").where(
-        ((F.col("n") < F.col("y_n")) | ((F.col("n") == F.col("y_n")) & (x < y)))
-        & (F.col("n") * 100 >= F.col("y_n") * percent)
-        & (F.least(F.col("n") - F.col("at"), F.col("y_n") - F.col("y_at")) >= shared)
-        & (F.bit_count(F.col("bits").bitwiseXOR(F.col("y_bits"))) <= F.col("n") + F.col("y_n") - 2 * shared)
+    # Both sides are the same table, so one shuffle by word serves the join.
+    entries = firsts.select("doc_id", "line_no", "n", *bitmaps, F.posexplode("prefix").alias("at", "word"))
+    left, right = ({c: F.col(f"{side}.{c}") for c in entries.columns} for side in ("left", "right"))
+    shared = _ceil((left["n"] + right["n"]) * percent, 100 + percent)
+    x, y = (F.struct(side["doc_id"], side["line_no"]) for side in (left, right))
+    differing = sum(F.bit_count(left[b].bitwiseXOR(right[b])) for b in bitmaps)
+    candidates = entries.alias("left").join(entries.alias("right"), left["word"] == right["word"]).where(
+        ((left["n"] < right["n"]) | ((left["n"] == right["n"]) & (x < y)))
+        & (left["n"] * 100 >= right["n"] * percent)
+        & (F.least(left["n"] - left["at"], right["n"] - right["at"]) >= shared)
+        & (differing <= left["n"] + right["n"] - 2 * shared)
     )
     pairs = write_and_read(candidates.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct().select("at.*")
