@@ -85,32 +85,44 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
     )
     firsts = write_and_read(keyed.groupBy("set_a", "set_b").agg(F.min("first").alias("first")).select("first.*"), "lines")
 
-    # Both sides are the same table, so one shuffle by word serves the join.
     entries = firsts.select("doc_id", "line_no", "n", *bitmaps, F.posexplode("prefix").alias("at", "word"))
+    # One earlier line is reason enough to go, so variants of one line are first held against the earliest of
+    # their length.  Only lines that this leaves open look for other partners: no group yields all its pairs.
+    earliest = entries.groupBy("word", "n").agg(F.min(F.struct("doc_id", "line_no", *bitmaps)).alias("other"), F.count("*").alias("found"))
+    earliest = earliest.where("found > 1").select("word", "n", "other")
+    near = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"other.{b}"))) for b in bitmaps) <= 2 * (F.col("n") - _ceil(F.col("n") * 2 * percent, 100 + percent))
+    later = F.struct("doc_id", "line_no")
+    earlier = F.struct("other.doc_id", "other.line_no")
+    variants = entries.join(earliest, ["word", "n"]).where(near & (earlier < later)).select(earlier.alias("a"), later.alias("b")).distinct()
+    settled = write_and_read(_alike(write_and_read(variants, "pairs"), docs, percent), "repeats")
+
+    gone = settled.select("b.*", F.lit(True).alias("gone"))
+    entries = firsts.join(gone, ["doc_id", "line_no"], "left").select(
+        "doc_id", "line_no", "n", *bitmaps, F.col("gone").isNotNull().alias("gone"), F.posexplode("prefix").alias("at", "word")
+    )
+    # Both sides are the same table, so one shuffle by word serves the join.
     left, right = ({c: F.col(f"{side}.{c}") for c in entries.columns} for side in ("left", "right"))
     shared = _ceil((left["n"] + right["n"]) * percent, 100 + percent)
     x, y = (F.struct(side["doc_id"], side["line_no"]) for side in (left, right))
     differing = sum(F.bit_count(left[b].bitwiseXOR(right[b])) for b in bitmaps)
     candidates = entries.alias("left").join(entries.alias("right"), left["word"] == right["word"]).where(
         ((left["n"] < right["n"]) | ((left["n"] == right["n"]) & (x < y)))
+        & ~F.when(x < y, right["gone"]).otherwise(left["gone"])
         & (left["n"] * 100 >= right["n"] * percent)
         & (F.least(left["n"] - left["at"], right["n"] - right["at"]) >= shared)
         & (differing <= left["n"] + right["n"] - 2 * shared)
     )
     pairs = write_and_read(candidates.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct().select("at.*")
-    full = _lines(docs).join(wanted, ["doc_id", "line_no"], "left_semi")
-    full = full.select(F.struct("doc_id", "line_no").alias("at"), _word_hashes(F.col("line")).alias("words"))
-    full = write_and_read(full.dropDuplicates(["at"]), "words")
-    # One earlier line is reason enough to go: most lines are settled by their first candidate.
-    first = pairs.groupBy("b").agg(F.min("a").alias("a"))
-    settled = write_and_read(_alike(first, full, percent), "repeats")
-    repeats = settled.union(_alike(pairs.join(settled, "b", "left_anti"), full, percent))
+    repeats = settled.union(_alike(pairs, docs, percent))
     return firsts.select("doc_id", "line_no"), repeats.select("b.*")
 
 
-def _alike(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """The distinct ``b`` of pairs ``(a, b)`` whose full word sets reach the similarity."""
+def _alike(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``b`` of pairs ``(a, b)`` of lines whose full word sets reach the similarity."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct().select("at.*")
+    lines = _lines(docs).join(wanted, ["doc_id", "line_no"], "left_semi")
+    lines = lines.select(F.struct("doc_id", "line_no").alias("at"), _word_hashes(F.col("line")).alias("words"))
+    lines = write_and_read(lines.dropDuplicates(["at"]), "words")
     both = pairs.join(lines.select(F.col("at").alias("a"), F.col("words").alias("left")), "a")
     both = both.join(lines.select(F.col("at").alias("b"), F.col("words").alias("right")), "b")
     common = F.size(F.array_intersect("left", "right"))
