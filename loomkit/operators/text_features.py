@@ -13,13 +13,11 @@ means computing them twice.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover, Word2Vec
+from pyspark.ml.feature import HashingTF, StopWordsRemover, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomkit.functions.hashing import hash_bucket
-
 
 def english_stop_words() -> list[str]:
     """Spark's standard English stop-word list."""
@@ -46,15 +44,13 @@ def term_counts(df: DataFrame, id_col: str, terms_col: str) -> DataFrame:
 def hashed_term_counts(df: DataFrame, id_col: str, terms_col: str, buckets: int) -> DataFrame:
     """``(id, bucket, count)``: terms counted into ``buckets`` MurmurHash3 buckets.
 
-    Terms are first counted per ``(id, term)``, so each distinct term of a row
-    is hashed once; the counts then fold into buckets.
+    Each row is counted on its own, so nothing is shuffled.  Rows with null terms give none.
     """
-    tf = term_counts(df, id_col, terms_col)
-    return (
-        tf.withColumn("bucket", hash_bucket("term", buckets))
-        .groupBy(id_col, "bucket")
-        .agg(F.sum("tf").alias("count"))
-    )
+    rows = df.where(F.col(terms_col).isNotNull()).select(F.col(id_col), F.col(terms_col).alias("_terms"))
+    hashed = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=buckets).transform(rows)
+    vector = hashed.select(id_col, F.unwrap_udt("_counts").alias("v"))
+    counts = vector.select(id_col, F.explode(F.arrays_zip("v.indices", "v.values")).alias("c"))
+    return counts.select(id_col, F.col("c.indices").alias("bucket"), F.col("c.values").alias("count"))
 
 
 def document_frequencies(df: DataFrame, terms_col: str) -> DataFrame:

@@ -2,7 +2,7 @@ import pytest
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import functions as F
 
-from loomkit.functions.hashing import murmur3_32
+from loomkit.operators.text_features import hashed_term_counts
 from loomkit.plans import texts as X
 from tests.oracle import assert_same_rows
 
@@ -24,10 +24,12 @@ def test_matches_duckdb(spark, name, sql, folder):
     assert_same_rows(getattr(X, name)(spark, root), root, sql)
 
 
-def test_murmur3_matches_known_values():
-    # Published MurmurHash3 x86_32 values for seed 42, as signed integers.
-    assert murmur3_32([""])[0] == 142593372
-    assert murmur3_32(["a", "abcd"]).shape == (2,)
+def test_hashing_matches_known_values(spark):
+    rows = spark.createDataFrame([(1, ["", ""]), (2, []), (3, None)], "id int, terms array<string>")
+    found = hashed_term_counts(rows, "id", "terms", 1000)
+    # The published MurmurHash3 x86_32 of no bytes is 142593372 for seed 42.
+    assert [tuple(r) for r in found.collect()] == [(1, 372, 2.0)]
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_hashing_matches_spark_hashing_tf(spark, sf001):
