@@ -82,7 +82,8 @@ def pagerank(
     pairs.unpersist()
     if checkpoint_every and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
-    ranks = degrees.select(F.col("src").alias("node"), F.lit(1.0).alias("rank"))
+    # From the cached edges: the distinct pairs are released by now.
+    ranks = weighted.select(F.col("src").alias("node")).distinct().withColumn("rank", F.lit(1.0))
     for i in range(1, rounds + 1):
         if hot_rows:
             salted = ranks.select(

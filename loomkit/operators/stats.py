@@ -11,13 +11,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import ChiSquareTest, Correlation, KolmogorovSmirnovTest, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.functions.distributions import chi2_sf_udf, ks_p_value_udf
 from loomkit.operators.ordering import running_totals
+from loomkit.session import write_and_read
 
 SUMMARY_METRICS = ("count", "mean", "variance", "numNonZeros", "max", "min", "normL1", "normL2")
 
@@ -72,13 +73,24 @@ def correlation_matrix(df: DataFrame, vector_col: str, method: str = "pearson")
 
 
 def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Spearman rank correlation (ties share their average rank)."""
-    pairs = df.select(array_to_vector(F.array(F.col(x).cast("double"), F.col(y).cast("double"))).alias("v"))
-    n = pairs.count()
-    if n < 2:
-        return df.sparkSession.createDataFrame([(n, None)], "n bigint, rho double")
-    rho = Correlation.corr(pairs, "v", "spearman").first()[0].toArray()[0, 1]
-    return df.sparkSession.createDataFrame([(n, None if math.isnan(rho) else float(rho))], "n bigint, rho double")
+    """Spearman rank correlation (ties share their average rank); rows with a null are left out.
+
+    Equal pairs collapse to one row with their count, and the ranks come from
+    running counts per distinct value, so a value shared by many rows is one
+    row here.  Null when either column is constant.
+    """
+    pairs = df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).dropna()
+    pairs = write_and_read(pairs.groupBy("x", "y").agg(F.count(F.lit(1)).alias("c")), "pairs")
+    n = pairs.agg(F.sum("c")).first()[0] or 0
+    ranked = pairs
+    for key in ("x", "y"):
+        counts = pairs.groupBy(key).agg(F.sum("c").alias("k"))
+        # The average rank of k equal values, measured from the middle rank.
+        rank = F.col("cum_k") - (F.col("k") - 1) / 2 - (n + 1) / 2
+        ranked = ranked.join(running_totals(counts, key, ["k"]).select(key, rank.alias(f"rank_{key}")), key)
+    products = {"xy": ("rank_x", "rank_y"), "xx": ("rank_x", "rank_x"), "yy": ("rank_y", "rank_y")}
+    sums = ranked.agg(*[F.sum(F.col("c") * F.col(a) * F.col(b)).alias(name) for name, (a, b) in products.items()])
+    return sums.select(F.lit(n).cast("bigint").alias("n"), F.try_divide("xy", F.sqrt("xx") * F.sqrt("yy")).alias("rho"))
 
 
 def chisq_goodness_of_fit(df: DataFrame, category: str) -> DataFrame:

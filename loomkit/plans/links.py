@@ -87,5 +87,5 @@ def pagerank_links(spark: SparkSession, root: str, rounds: int = ROUNDS, out_dir
 
 def pagerank_total(spark: SparkSession, root: str, rounds: int = ROUNDS) -> DataFrame:
     """Sum of the final ranks and the number of ranked nodes."""
-    ranks = pagerank_links(spark, root, rounds)
+    ranks = graph.pagerank(edges(spark, root), rounds)
     return ranks.agg(F.sum("rank").alias("total_rank"), F.count(F.lit(1)).alias("n_nodes"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomkit.session import new_work_dir
@@ -33,10 +34,12 @@ def users_partitioned_by_color(spark: SparkSession, root: str, out_dir: str | No
     The write does not shuffle: each task writes one file per colour it holds,
     so a colour shared by a third of the rows is still written by every task.
     Reading with a declared schema keeps the colour a string exactly as
-    written (no type inference on folder names); null colours come back null.
+    written (no type inference on folder names).  Folder names carry a leading
+    ``=``, which tells an empty colour from a null one.
     """
     out_dir = out_dir or new_work_dir(spark, "users_by_color")
     users = read_table(spark, root, "users").select("name", "favorite_color", "favorite_numbers")
+    users = users.withColumn("favorite_color", F.concat(F.lit("="), "favorite_color"))
     users.write.mode("errorifexists").partitionBy("favorite_color").parquet(out_dir)
     back = spark.read.schema(PARTITIONED_SCHEMA).parquet(out_dir)
-    return back.select("name", "favorite_color", "favorite_numbers")
+    return back.select("name", F.expr("substring(favorite_color, 2)").alias("favorite_color"), "favorite_numbers")

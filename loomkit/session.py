@@ -57,6 +57,16 @@ def persist_for_passes(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def persist_for_fitting(df: DataFrame) -> DataFrame:
+    """Like ``persist_for_passes``, with the rows first dealt into even partitions.
+
+    An estimator passes over its input dozens of times, so one shuffle that
+    evens out the tasks pays at every size.  Adaptive execution picks the
+    number of partitions.
+    """
+    return persist_for_passes(df.hint("rebalance"))
+
+
 def write_and_read(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared folder and return it read back.
 

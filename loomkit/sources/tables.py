@@ -10,19 +10,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions than that.
-
-    A small file that cannot be split arrives as one partition, and every
-    per-row stage on it would run as one task.  Large inputs already split
-    into at least as many partitions as there are cores and are returned
-    unchanged, so this never adds a shuffle of a big table.  Filters and
-    column pruning still reach the scan below the repartition.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one Parquet table of ``root``, spread over the cores; pruning and filters reach the scan."""
-    return spread(spark.read.parquet(table_path(root, name)))
+    """Read one Parquet table of ``root``; pruning and filters reach the scan."""
+    return spark.read.parquet(table_path(root, name))
