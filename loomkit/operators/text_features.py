@@ -146,3 +146,19 @@ def average_word_vectors(
         numPartitions=n_partitions, inputCol=terms_col, outputCol="_vec",
     ).fit(rows)
     return model.transform(rows).select(id_col, vector_to_array("_vec").alias("vector"))
+
+
+def word_vectors(
+    df: DataFrame, terms_col: str, vector_size: int = 3, min_count: int = 0, max_iter: int = 1, step_size: float = 0.025,
+    seed: int = 42,
+) -> DataFrame:
+    """``(word, n, vector)``: the Word2Vec vector of every word seen at least ``min_count`` times, with its count.
+
+    Spark's Word2Vec keeps the vocabulary and its vectors on the driver.
+    """
+    rows = df.where(F.col(terms_col).isNotNull()).select(terms_col)
+    model = Word2Vec(
+        vectorSize=vector_size, minCount=min_count, maxIter=max_iter, stepSize=step_size, seed=seed, inputCol=terms_col
+    ).fit(rows)
+    counts = rows.select(F.explode(terms_col).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(model.getVectors(), "word").select("word", "n", vector_to_array("vector").alias("vector"))

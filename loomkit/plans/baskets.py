@@ -60,6 +60,21 @@ def association_rules(
     )
 
 
+def basket_recommendations(
+    spark: SparkSession, root: str, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """Items that the association rules imply for each basket and that it lacks, with the best confidence.
+
+    A basket meets a rule through the rule's first antecedent item only, so
+    each pair of basket and rule is looked at once.
+    """
+    rules = association_rules(spark, root, min_support, min_confidence)
+    rules = rules.select(F.element_at("antecedent", 1).alias("first"), "antecedent", F.col("consequent").alias("item"), "confidence")
+    baskets = basket_sets(spark, root).select("basket_id", "items", F.explode("items").alias("first"))
+    implied = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("item"))
+    return baskets.join(rules, "first").where(implied).groupBy("basket_id", "item").agg(F.max("confidence").alias("confidence"))
+
+
 def baskets_merged_schema(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Two differently shaped Parquet folders under one root, read back as one table.
 

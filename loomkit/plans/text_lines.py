@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loomkit.operators import words
 from loomkit.session import new_work_dir
 from loomkit.sources.tables import read_table
-from loomkit.sources.text_files import read_pairs, write_pairs
+from loomkit.sources.text_files import parse_pairs, read_numbered_lines, read_pairs, write_pairs
 
 # Tokens of a line in DuckDB: split at single spaces, trailing empty tokens dropped,
 # an empty line gives one empty token and a line of only spaces gives none.
@@ -23,6 +23,11 @@ FROM (SELECT unnest({_TOKENS_SQL}) AS word FROM doc_lines)
 GROUP BY word
 """
 
+WORD_COUNT_SORTED_TEXT_SQL = f"""
+SELECT row_number() OVER (ORDER BY word) AS position, '(' || word || ',' || n || ')' AS line, word, n
+FROM ({WORD_COUNT_SQL})
+"""
+
 LONGEST_LINE_SQL = f"""
 SELECT len({_TOKENS_SQL})::INT AS n_tokens, line
 FROM doc_lines
@@ -62,6 +67,13 @@ def word_count_files(spark: SparkSession, root: str, out_dir: str | None = None)
     return written
 
 
+def word_count_sorted_text(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Word counts written to ``out_dir`` as ``(word,n)`` lines in word order, and the lines read back in place."""
+    out_dir = out_dir or new_work_dir(spark, "sorted_word_count")
+    write_pairs(words.word_count(read_table(spark, root, "doc_lines")), "word", "n", out_dir, sort=True)
+    return parse_pairs(read_numbered_lines(spark, out_dir), "word", "n")
+
+
 def longest_line(spark: SparkSession, root: str) -> DataFrame:
     """The line with the most words across all landed files."""
     return words.longest_line(read_table(spark, root, "doc_lines"))

@@ -136,3 +136,9 @@ def fixed_vocabulary_counts(spark: SparkSession, root: str, vocabulary=None) ->
 def word2vec_doc_vectors(spark: SparkSession, root: str, vector_size: int = 50) -> DataFrame:
     """Each text as the average of Word2Vec vectors trained on all texts' words."""
     return tx.average_word_vectors(regex_tokenize_texts(spark, root), "text_id", "words", vector_size=vector_size)
+
+
+def word_vectors(spark: SparkSession, root: str, vector_size: int = 3, min_count: int = 0) -> DataFrame:
+    """Vector and count of every word of the texts, split at single spaces."""
+    texts = read_table(spark, root, "labeled_texts").select(T.space_tokens("text").alias("words"))
+    return tx.word_vectors(texts, "words", vector_size=vector_size, min_count=min_count)

@@ -76,3 +76,8 @@ def test_sort_splits_a_count_shared_by_most_lines(spark):
     assert max(sizes) < 0.5 * sum(sizes)
     counts = [r.n_tokens for r in out.collect()]
     assert counts == sorted(counts)
+
+
+def test_sorted_word_count_text(spark, odd, sf001):
+    for root in (odd, sf001):
+        assert_same_rows(text_lines.word_count_sorted_text(spark, root), root, text_lines.WORD_COUNT_SORTED_TEXT_SQL)

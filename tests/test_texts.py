@@ -2,6 +2,7 @@ import pytest
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import functions as F
 
+from loomkit.functions.text import space_tokens
 from loomkit.operators.text_features import hashed_term_counts
 from loomkit.plans import texts as X
 from tests.oracle import assert_same_rows
@@ -77,3 +78,13 @@ def test_word2vec_vectors_have_one_row_per_text(spark, sf0001):
     n_texts = X.texts(spark, sf0001).where("text IS NOT NULL").count()
     assert out.count() == n_texts
     assert {len(r.vector) for r in out.collect()} == {8}
+
+
+def test_every_word_has_a_vector(spark, sf0001):
+    texts = spark.read.parquet(f"{sf0001}/labeled_texts.parquet").where("text is not null")
+    n_words = texts.select(F.explode(space_tokens("text"))).count()
+    rows = X.word_vectors(spark, sf0001).collect()
+    assert sum(r.n for r in rows) == n_words and len({r.word for r in rows}) == len(rows)
+    assert all(len(r.vector) == 3 and any(r.vector) for r in rows)
+    frequent = X.word_vectors(spark, sf0001, min_count=5).collect()
+    assert {r.word for r in frequent} == {r.word for r in rows if r.n >= 5}
