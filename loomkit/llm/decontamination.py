@@ -1,10 +1,9 @@
-"""Benchmark passages inside training texts: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark passages inside training texts: n-gram seeds, then Smith-Waterman alignment.
 
-Benchmark items are indexed by the hashes of their word n-grams.  The first
-pass over the texts counts how often each n-gram occurs; those far more
-frequent than the item's median n-gram are common phrases and no seeds.  The
-second pass finds seeds and aligns the surrounding passage with the item word
-by word, which also scores copies with changed, added or missing words.
+Benchmark items are indexed by the hashes of their word n-grams.  Every n-gram
+is a seed, however often the texts hold it: a leak may have many copies.  The
+passage around a seed is aligned with the item word by word, which also scores
+copies with changed, added or missing words.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from loomkit.llm.wordhash import hash_runs, hash_words
 
 SEED_WORDS = 5
-COMMON = 8
 BLOCK_BYTES = 16 << 20
 MATCH, MISMATCH, GAP = 2, -1, 1
 
@@ -60,18 +58,6 @@ def _seed_hits(hashes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.nd
     return at[same], which[same]
 
 
-def _count_seeds(seeds: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(seeds), dtype=np.int64)
-        for batch in batches:
-            for words in hash_words(batch.column(0), lower=True, punctuation=False):
-                counts += np.bincount(_seed_hits(words.hashes, seeds)[1], minlength=len(seeds))
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["seed", "n"])
-
-    return run
-
-
 def _align_hits(items: list[np.ndarray], ids: list[int], seeds: np.ndarray, places: list[list[tuple[int, int]]], min_score: float):
     def found(row: np.ndarray, at: np.ndarray, which: np.ndarray) -> Iterator[tuple[int, float, int]]:
         starts = defaultdict(set)
@@ -134,18 +120,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.
         if not sum(map(len, grams)):
             continue
         seeds = np.unique(np.concatenate(grams))
-        counted = docs.select("text").mapInArrow(_count_seeds(seeds), "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n"))
-        counts = np.zeros(len(seeds), dtype=np.int64)
-        for r in counted.collect():  # at most one row per seed of the block
-            counts[r.seed] = r.n
-        places: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        places: list[list[tuple[int, int]]] = [[] for _ in seeds]
         for item, hashes in enumerate(grams):
-            which = np.searchsorted(seeds, hashes)
-            rare = counts[which] <= COMMON * max(1, np.median(counts[which])) if len(which) else []
-            for offset in np.flatnonzero(rare):
-                places[int(which[offset])].append((item, int(offset)))
-        kept = sorted(places)
-        run = _align_hits(words, [r.item_id for r in rows], seeds[kept], [places[k] for k in kept], min_score)
+            for offset, seed in enumerate(np.searchsorted(seeds, hashes)):
+                places[seed].append((item, offset))
+        run = _align_hits(words, [r.item_id for r in rows], seeds, places, min_score)
         found = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, out.schema)
         out = found if blocks == 1 else out.union(found)
     return out

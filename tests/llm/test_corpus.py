@@ -158,6 +158,15 @@ def test_leaks_found_when_copied_or_edited(spark, docs):
     assert decontamination.drop_leaking(docs, bench).count() == docs.count()
 
 
+def test_edited_leaks_found_however_many(spark):
+    item = "nine amber kites rose above quiet harbour walls while seven old sailors counted slow bells and drank cold mint tea"
+    edited = item.replace("harbour", "village").replace("counted", "ignored").replace("drank", "spilled")
+    rows = [(i, f"note {i} says {edited} as of day {i}") for i in range(20)]
+    bench = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    found = decontamination.benchmark_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), bench).collect()
+    assert {r.doc_id for r in found} == set(range(20))
+
+
 def test_grammar_tells_kinds_apart():
     model = toxicity.ToxicityModel({"idiot": 2.0, "moro*": 3.0}, np.zeros(8))
     kinds = {t: dict(+toxicity.clause_matches(t, model)) for t in ("an idiot", "you idiot", "not an idiot", "he said moron", "kill. idiotic")}
