@@ -1,24 +1,32 @@
-"""Benchmark passages inside training texts: n-gram seeds, then Smith-Waterman alignment.
-
-Benchmark items are indexed by the hashes of their word n-grams.  Every n-gram
-is a seed, however often the texts hold it: a leak may have many copies.  The
-passage around a seed is aligned with the item word by word, which also scores
-copies with changed, added or missing words.
+"""Benchmark passages inside training texts: shared word pairs, then Smith-Waterman alignment.
+
+A passage is aligned with an item where enough of the item's word pairs lie
+close together.  A pair is two words of which at most one word apart; it also
+counts when the text changed, added or dropped the word between them.
+
+Enough follows from the least score.  An alignment with ``m`` equal words and
+``e`` changed, added or missing ones scores ``2m - e``, so a score of at least
+``2sL`` for an item of ``L`` words allows ``e <= 2m - 2sL``.  At most half as
+many of the ``m - 1`` steps between equal words hold two or more edits, which
+leaves ``sL - 1`` steps that are pairs.  No passage that scores enough is
+passed over, however its edits are spread or however often the texts hold it.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomkit.llm.wordhash import hash_runs, hash_words
+from loomkit.llm.wordhash import hash_words, mix
 
-SEED_WORDS = 5
+LEAST_WORDS = 5
+COMMON = 8
 BLOCK_BYTES = 16 << 20
 MATCH, MISMATCH, GAP = 2, -1, 1
 
@@ -44,52 +52,108 @@ def _item_words(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
-def _seed_hits(hashes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions whose n-gram is a seed, and which seed."""
-    runs = hash_runs(hashes, SEED_WORDS)
-    if not len(seeds) or not len(runs):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _pairs(hashes: np.ndarray, apart: int) -> np.ndarray:
+    """Hash of every word with the one ``apart`` places on; the distance itself is no part of it."""
+    return mix(hashes[:-apart] * np.uint64(3) + hashes[apart:])
+
+
+@dataclass
+class PairIndex:
+    """Items by their word pairs: pair ``keys[i]`` occurs in ``items[starts[i]:starts[i + 1]]``.
+
+    A leak of an item has ``need`` of its pairs within ``reach`` words.
+    """
+
+    words: list[np.ndarray]
+    ids: list[int]
+    least: np.ndarray
+    keys: np.ndarray
+    starts: np.ndarray
+    items: np.ndarray
+    need: np.ndarray
+    reach: np.ndarray
+    table: np.ndarray
+
+
+def index_pairs(words: list[np.ndarray], ids: list[int], min_score: float) -> PairIndex:
+    """Index the items' pairs, without those that many items share as far as the rest still shows every leak."""
+    sizes = np.array([len(w) for w in words])
+    least = min_score * MATCH * sizes
+    need = np.maximum(1, np.ceil(least / 2 - 1e-9).astype(np.int64) - 1)
+    pairs = [Counter(np.concatenate([_pairs(w, 1), _pairs(w, 2)]).tolist()) for w in words]
+    shared = Counter(key for item in pairs for key in item)
+    keys, items = [], []
+    for item, found in enumerate(pairs):
+        spare = need[item] // 2
+        for key in sorted(found, key=lambda k: (-shared[k], k)):
+            # A pair left out takes at most its own occurrences from a leak.
+            if shared[key] > COMMON and found[key] <= spare:
+                spare -= found[key]
+                need[item] -= found[key]
+            else:
+                keys.append(key)
+                items.append(item)
+    keys, items = np.array(keys, np.uint64), np.array(items, np.int64)
+    order = np.lexsort((items, keys))
+    unique, starts = np.unique(keys[order], return_index=True)
     # A small table of the hashes' top bits rules out nearly all positions at once.
     table = np.zeros(1 << 20, dtype=bool)
-    table[seeds >> np.uint64(44)] = True
-    at = np.flatnonzero(table[runs >> np.uint64(44)])
-    which = np.minimum(np.searchsorted(seeds, runs[at]), len(seeds) - 1)
-    same = seeds[which] == runs[at]
-    return at[same], which[same]
-
-
-def _align_hits(items: list[np.ndarray], ids: list[int], seeds: np.ndarray, places: list[list[tuple[int, int]]], min_score: float):
-    def found(row: np.ndarray, at: np.ndarray, which: np.ndarray) -> Iterator[tuple[int, float, int]]:
-        starts = defaultdict(set)
-        for position, seed in zip(at, which, strict=True):
-            for item, offset in places[seed]:
-                starts[item].add(int(position) - offset)
-        for item, begins in starts.items():
-            words, spans = items[item], []
-            slack = len(words) // 2 + 2
-            for begin in sorted(begins):
-                low, high = max(0, begin - slack), min(len(row), begin + len(words) + slack)
-                if spans and low <= spans[-1][1]:
-                    spans[-1][1] = high
-                else:
-                    spans.append([low, high])
-            scored = [(align(words, row[low:high]), low) for low, high in spans]
-            (best, end), low = max(scored, key=lambda s: (s[0][0], -s[1]))
-            if best >= min_score * MATCH * len(words):
-                yield ids[item], best / (MATCH * len(words)), low + end
+    table[unique >> np.uint64(44)] = True
+    reach = 3 * sizes - np.floor(least).astype(np.int64) + 1
+    return PairIndex(words, ids, least, unique, np.append(starts, len(keys)), items[order], need, reach, table)
+
+
+def _hits(hashes: np.ndarray, index: PairIndex) -> tuple[np.ndarray, np.ndarray]:
+    """Items and the positions where one of their pairs starts, in order and each once."""
+    found = []
+    for apart in (1, 2):
+        if len(hashes) <= apart:
+            continue
+        pairs = _pairs(hashes, apart)
+        at = np.flatnonzero(index.table[pairs >> np.uint64(44)])
+        which = np.minimum(np.searchsorted(index.keys, pairs[at]), len(index.keys) - 1)
+        same = index.keys[which] == pairs[at]
+        at, which = at[same], which[same]
+        n = index.starts[which + 1] - index.starts[which]
+        entry = np.repeat(index.starts[which] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        found.append(index.items[entry] * len(hashes) + np.repeat(at, n))
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.divmod(np.unique(np.concatenate(found)), len(hashes))
+
+
+def _align_hits(index: PairIndex):
+    def spans(hashes: np.ndarray, starts: np.ndarray) -> dict[tuple[int, int], list[list[int]]]:
+        """Stretches of text to align, by row and item."""
+        items, at = _hits(hashes, index)
+        rows = np.searchsorted(starts, at, "right") - 1
+        last = np.arange(len(at)) + index.need[items] - 1
+        first = np.flatnonzero(last < len(at))
+        last = last[first]
+        close = (items[first] == items[last]) & (rows[first] == rows[last]) & (at[last] - at[first] < index.reach[items[first]])
+        first, last = first[close], last[close]
+        item, row = items[first], rows[first]
+        low = np.maximum(starts[row], at[last] - index.reach[item])
+        high = np.minimum(starts[row + 1], at[first] + index.reach[item] + 2)
+        out: dict[tuple[int, int], list[list[int]]] = {}
+        for key_row, key_item, begin, end in zip(row.tolist(), item.tolist(), low.tolist(), high.tolist(), strict=True):
+            mine = out.setdefault((key_row, key_item), [])
+            if mine and begin <= mine[-1][1]:
+                mine[-1][1] = max(mine[-1][1], end)
+            else:
+                mine.append([begin, end])
+        return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for words in hash_words(batch.column(1), lower=True, punctuation=False):
-                at, which = _seed_hits(words.hashes, seeds)
-                rows = np.searchsorted(words.starts, at, "right") - 1
-                inside = at + SEED_WORDS <= words.starts[rows + 1]
-                at, which, rows = at[inside], which[inside], rows[inside]
-                for row in np.unique(rows):
-                    begin, mine = words.starts[row], rows == row
-                    for hit in found(words.hashes[begin : words.starts[row + 1]], at[mine] - begin, which[mine]):
-                        out.append((batch.column(0)[words.first + int(row)].as_py(), *hit))
+                for (row, item), stretches in spans(words.hashes, words.starts).items():
+                    scored = [(align(index.words[item], words.hashes[low:high]), low) for low, high in stretches]
+                    (best, end), low = max(scored, key=lambda s: (s[0][0], -s[1]))
+                    if best >= index.least[item]:
+                        score = best / (MATCH * len(index.words[item]))
+                        out.append((batch.column(0)[words.first + row].as_py(), index.ids[item], score, low + end - int(words.starts[row])))
             columns = list(zip(*out, strict=True)) or [[]] * 4
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
@@ -105,7 +169,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are ignored.
     ``score`` is the alignment score over that of a perfect copy; ``end_word`` counts the document's words up to the
     passage's end.  Words are compared in lower case (A-Z) without ASCII punctuation.  Null texts match nothing, and
-    items under ``SEED_WORDS`` words are too short to tell a copy from chance.  Repeated items are each reported.
+    items under ``LEAST_WORDS`` words are too short to tell a copy from chance.  Repeated items are each reported.
     The benchmark is taken in blocks of about ``BLOCK_BYTES``, one pass over ``docs`` each.
     """
     spark = docs.sparkSession
@@ -115,16 +179,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.
     out = spark.createDataFrame([], "doc_id bigint, item_id bigint, score double, end_word bigint")
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        words = _item_words([r.text for r in rows])
-        grams = [hash_runs(w, SEED_WORDS) for w in words]
-        if not sum(map(len, grams)):
+        long = [(w, r.item_id) for w, r in zip(_item_words([r.text for r in rows]), rows, strict=True) if len(w) >= LEAST_WORDS]
+        if not long:
             continue
-        seeds = np.unique(np.concatenate(grams))
-        places: list[list[tuple[int, int]]] = [[] for _ in seeds]
-        for item, hashes in enumerate(grams):
-            for offset, seed in enumerate(np.searchsorted(seeds, hashes)):
-                places[seed].append((item, offset))
-        run = _align_hits(words, [r.item_id for r in rows], seeds, places, min_score)
+        words, ids = map(list, zip(*long, strict=True))
+        run = _align_hits(index_pairs(words, ids, min_score))
         found = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, out.schema)
         out = found if blocks == 1 else out.union(found)
     return out

@@ -167,6 +167,32 @@ def test_edited_leaks_found_however_many(spark):
     assert {r.doc_id for r in found} == set(range(20))
 
 
+def test_leaks_match_full_alignment(spark):
+    """Copies with edits spread evenly or at random; the texts are made up."""
+    draw = random.Random(6)
+    items = [[f"w{draw.randrange(900)}" for _ in range(n)] for n in (5, 9, 15, 27, 40)]
+    texts = []
+    for item in items:
+        for step in (2, 3, 4, 5):
+            texts.append([f"x{i}" if i % step == step - 1 else w for i, w in enumerate(item)])
+            texts.append([w for i, word in enumerate(item) for w in ([word, f"y{i}"] if i % step == 0 else [word])])
+            texts.append([w for i, w in enumerate(item) if i % step])
+        for _ in range(12):
+            texts.append([w if draw.random() < 0.7 else draw.choice(["w1", "w2 w3", ""]) for w in item])
+    texts = [" ".join(["so", "w5", *t, "w7", "then"]) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(2)
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    wanted, numbers = {}, {}
+    for doc, text in enumerate(texts):
+        words = np.array([numbers.setdefault(w, len(numbers)) for w in text.split()])
+        for i, item in enumerate(items):
+            best, _ = decontamination.align(np.array([numbers.setdefault(w, len(numbers)) for w in item]), words)
+            if best >= len(item):
+                wanted[doc, i] = best / (2 * len(item))
+    assert len(wanted) > 60
+    assert {(r.doc_id, r.item_id): r.score for r in decontamination.benchmark_leaks(docs, bench).collect()} == wanted
+
+
 def test_grammar_tells_kinds_apart():
     model = toxicity.ToxicityModel({"idiot": 2.0, "moro*": 3.0}, np.zeros(8))
     kinds = {t: dict(+toxicity.clause_matches(t, model)) for t in ("an idiot", "you idiot", "not an idiot", "he said moron", "kill. idiotic")}
