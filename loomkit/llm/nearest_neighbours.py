@@ -2,9 +2,11 @@
 
 Vectors are lifted to a space where a larger inner product is a smaller
 Euclidean distance, so the triangle inequality holds.  Every shard holds one
-tree.  A search enters the nearer half of each node and skips the other half
-when the triangle inequality rules it out; ``relax`` shrinks the distance that
-still counts as reachable.  With ``relax=1`` the search is exact.
+tree.  A search first follows the nearer half of each node down to one leaf,
+whose rows bound what can still be a neighbour.  It then visits all parts of the
+tree that the triangle inequality does not rule out, each once for all queries
+together.  ``relax`` shrinks the distance that still counts as reachable; with
+``relax=1``, the default, the search is exact for vectors of any lengths.
 
 Queries are packed into blocks, and every block visits every shard as one row
 of a join on the shard number.  Neither queries nor results pass the driver.
@@ -43,41 +45,76 @@ def build_tree(points: np.ndarray, rows: np.ndarray, rng: np.random.Generator) -
 class _Search:
     """Search of one tree for a block of queries at once, keeping the ``k`` best of each."""
 
-    def __init__(self, points: np.ndarray, ids: np.ndarray, vectors: np.ndarray, lifted: np.ndarray, queries: np.ndarray,
+    def __init__(self, points: np.ndarray, ids: np.ndarray, vectors: np.ndarray, longest: float, queries: np.ndarray,
                  query_ids: np.ndarray, k: int, relax: float) -> None:
         self.points, self.ids, self.vectors, self.relax, self.k = points, ids, vectors, relax, k
-        self.lifted, self.queries, self.query_ids = lifted, queries, query_ids
+        self.queries, self.query_ids = queries, query_ids
+        lengths = np.linalg.norm(queries, axis=1)
+        self.lifted = np.column_stack([queries / lengths[:, None], np.zeros(len(queries))])
+        self.scale = lengths * longest
         self.found = np.full((len(queries), k), -1)
         self.scores = np.full((len(queries), k), -np.inf)
-        self.reach = np.full(len(queries), np.inf)
+        self.bound = np.full(len(queries), -np.inf)
 
-    def visit(self, node: tuple, who: np.ndarray) -> None:
+    def run(self, root: tuple) -> None:
+        everyone = np.arange(len(self.queries))
+        self._descend(root, everyone)
+        self._visit(root, everyone)
+
+    def _away(self, vantage: int, who: np.ndarray) -> np.ndarray:
+        # Both points have length 1.
+        return np.sqrt(np.maximum(0.0, 2 - 2 * (self.lifted[who] @ self.points[vantage])))
+
+    def _scores(self, rows: np.ndarray, who: np.ndarray) -> np.ndarray:
+        scores = self.queries[who] @ self.vectors[rows].T
+        own = np.flatnonzero(np.isin(self.query_ids[who], self.ids[rows]))
+        scores[own] = np.where(self.query_ids[who[own]][:, None] == self.ids[rows], -np.inf, scores[own])
+        return scores
+
+    def _descend(self, node: tuple, who: np.ndarray) -> None:
+        """Set each query's bound to the ``k``-th best score of its nearest leaf."""
+        if not len(who):
+            return
+        if len(node) == 1:
+            if len(node[0]) >= self.k:
+                kth = np.partition(self._scores(node[0], who), -self.k, axis=1)[:, -self.k]
+                # Sums in another order may differ in the last digits.
+                self.bound[who] = kth - 1e-9 * self.scale[who]
+            return
+        vantage, radius, inner, outer = node
+        inside = self._away(vantage, who) < radius
+        self._descend(inner, who[inside])
+        self._descend(outer, who[~inside])
+
+    def _visit(self, node: tuple, who: np.ndarray) -> None:
         if not len(who):
             return
         if len(node) == 1:
             self._leaf(node[0], who)
             return
         vantage, radius, inner, outer = node
-        away = np.linalg.norm(self.lifted[who] - self.points[vantage], axis=1)
-        inside = away < radius
-        self.visit(inner, who[inside])
-        self.visit(outer, who[~inside])
-        # The other half can hold something closer only if the radius lies within reach.
-        near = np.abs(away - radius) <= self.relax * self.reach[who] + 1e-9
-        self.visit(outer, who[inside & near])
-        self.visit(inner, who[~inside & near])
+        for half, side in ((inner, 1), (outer, -1)):
+            # A half can hold something closer only if the radius lies within reach.
+            reach = np.sqrt(np.maximum(0.0, 2 - 2 * self.bound[who] / self.scale[who]))
+            self._visit(half, who[side * (self._away(vantage, who) - radius) <= self.relax * reach + 1e-6])
 
     def _leaf(self, rows: np.ndarray, who: np.ndarray) -> None:
-        scores = self.queries[who] @ self.vectors[rows].T
-        scores[self.query_ids[who][:, None] == self.ids[rows]] = -np.inf
-        scores = np.concatenate([self.scores[who], scores], axis=1)
-        found = np.concatenate([self.found[who], np.broadcast_to(rows, (len(who), len(rows)))], axis=1)
-        order = np.lexsort((np.where(found >= 0, self.ids[found], np.iinfo(np.int64).max), -scores), axis=1)[:, : self.k]
-        self.scores[who] = np.take_along_axis(scores, order, 1)
-        self.found[who] = np.where(np.isfinite(self.scores[who]), np.take_along_axis(found, order, 1), -1)
-        last = self.found[who][:, -1]
-        away = np.linalg.norm(self.lifted[who] - self.points[last], axis=1)
-        self.reach[who] = np.where(last >= 0, away, np.inf)
+        scores = self._scores(rows, who)
+        good = (scores >= self.bound[who][:, None]) & (scores > -np.inf)
+        better = np.flatnonzero(good.any(axis=1))
+        if not len(better):
+            return
+        # Only as many columns as the query with the most candidates needs.
+        row, column = np.nonzero(good[better])
+        counts = np.bincount(row, minlength=len(better))
+        place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        new, hits = np.full((len(better), counts.max()), -np.inf), np.full((len(better), counts.max()), -1)
+        new[row, place], hits[row, place] = scores[better[row], column], rows[column]
+        who = who[better]
+        new, hits = np.concatenate([self.scores[who], new], axis=1), np.concatenate([self.found[who], hits], axis=1)
+        order = np.lexsort((np.where(hits >= 0, self.ids[hits], np.iinfo(np.int64).max), -new), axis=1)[:, : self.k]
+        self.scores[who], self.found[who] = np.take_along_axis(new, order, 1), np.take_along_axis(hits, order, 1)
+        self.bound[who] = np.maximum(self.bound[who], self.scores[who][:, -1] - 1e-9 * self.scale[who])
 
 
 def _lift(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -91,8 +128,9 @@ def _pack(kind: str):
         rows = rows.sort_values("vec_id")
         data = (rows["vec_id"].to_numpy(np.int64), np.stack(rows["vector"].to_numpy()).astype(np.float64))
         if kind == "tree":
-            points = _lift(data[1], rows["longest"].iloc[0])
-            data += (points, build_tree(points, np.arange(len(points)), np.random.default_rng(5)))
+            longest = float(np.linalg.norm(data[1], axis=1).max())
+            points = _lift(data[1], longest)
+            data += (longest, points, build_tree(points, np.arange(len(points)), np.random.default_rng(5)))
         return pd.DataFrame({"part": [rows["part"].iloc[0]], "data": [pickle.dumps(data)]})
 
     return run
@@ -102,11 +140,10 @@ def _search(k: int, relax: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tree, block in zip(batch.column(0), batch.column(1), strict=True):
-                ids, vectors, points, root = pickle.loads(tree.as_py())
+                ids, vectors, longest, points, root = pickle.loads(tree.as_py())
                 query_ids, queries = pickle.loads(block.as_py())
-                lifted = np.column_stack([queries / np.linalg.norm(queries, axis=1)[:, None], np.zeros(len(queries))])
-                search = _Search(points, ids, vectors, lifted, queries, query_ids, k, relax)
-                search.visit(root, np.arange(len(queries)))
+                search = _Search(points, ids, vectors, longest, queries, query_ids, k, relax)
+                search.run(root)
                 row, place = np.nonzero(search.found >= 0)
                 hits = search.found[row, place]
                 scores = np.einsum("ij,ij->i", queries[row], vectors[hits])
@@ -115,7 +152,7 @@ def _search(k: int, relax: float):
     return run
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, relax: float = 0.5) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, relax: float = 1.0) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query: ``(query_id, rank, vec_id, score)``.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks the queries among its rows.  All rows but the
@@ -125,15 +162,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, relax:
     values = F.col("embedding").cast("array<double>")
     usable = F.forall(values, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(values, lambda v: v != 0)
     rows = vectors.where("vec_id is not null").where(usable).select(F.col("vec_id").cast("bigint"), values.alias("vector"), is_query.alias("asks"))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v))
-    n, asking, longest = rows.agg(F.count("*"), F.count_if("asks"), F.max(length)).first()
+    n, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = max(1, -(-n // SHARD_ROWS)), max(1, -(-asking // BLOCK_QUERIES))
 
     def dealt(parts: int) -> Column:
         return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int")
 
     shape = "part int, data binary"
-    trees = rows.select("vec_id", "vector", F.lit(longest or 1.0).alias("longest"), dealt(shards).alias("part"))
+    trees = rows.select("vec_id", "vector", dealt(shards).alias("part"))
     trees = write_and_read(trees.groupBy("part").applyInPandas(_pack("tree"), shape), "trees")
     asked = rows.where("asks").select("vec_id", "vector", dealt(blocks).alias("part")).groupBy("part").applyInPandas(_pack("block"), shape)
     visits = asked.select(F.col("data").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("part"))

@@ -148,6 +148,21 @@ def test_neighbours_match_brute_force(spark):
         assert np.allclose(scores[found[query]], scores[order[:5]])
 
 
+def test_neighbours_of_mixed_lengths(spark):
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(3000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[::50] *= draw.uniform(0.01, 2, size=(60, 1))
+    vectors[7] *= 4
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours.nearest_neighbours(table, F.col("vec_id") % 30 == 0, 10).collect()
+    wanted = set()
+    for query in range(0, 3000, 30):
+        order = np.argsort(-(vectors @ vectors[query]))
+        wanted |= {(query, int(i)) for i in order[order != query][:10]}
+    assert {(r.query_id, r.vec_id) for r in found} == wanted
+
+
 def test_leaks_found_when_copied_or_edited(spark, docs):
     item = "the quick envoy carried nine sealed letters over the frozen river before dawn and told nobody"
     edited = item.replace("nine sealed", "eight open").replace("nobody", "no one").upper()
