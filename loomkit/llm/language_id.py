@@ -3,7 +3,9 @@
 Each language has a suffix automaton of sample text: a graph that accepts
 exactly the strings occurring in the sample.  A text is parsed greedily into
 the longest phrases each automaton accepts.  Text of the sample's language
-needs few, long phrases; the language with the fewest phrases per byte wins.
+needs few, long phrases.  A phrase costs the bits that name its place in the
+sample and its length, so a longer sample has no advantage from offering longer
+phrases; the language with the fewest bits per byte wins.
 
 All texts of a batch are parsed side by side, in pieces of ``PIECE`` bytes:
 one array step moves every piece on by one byte.
@@ -25,6 +27,8 @@ SAMPLE_TEXTS = 300
 SAMPLE_CHARS = 200
 PIECE = 512
 CHUNK_BYTES = 1 << 22
+# A phrase's bits besides its place: about those of one letter, so that a tiny sample is no cheap way to spell a text.
+PHRASE_BITS = 6
 
 # Lower-case letters keep their bytes, so do those of other scripts; all other ASCII counts as a space.
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -33,11 +37,15 @@ _FOLD[:128] = [ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(12
 
 @dataclass
 class LanguageModel:
-    """Languages with their automata, flattened to ``state * width + symbol``, and each byte's symbol; 0 is an unseen one."""
+    """Languages with their automata, flattened to ``state * width + symbol``, and each byte's symbol; 0 is an unseen one.
+
+    ``bits`` is the cost of a phrase by language.
+    """
 
     names: list[str]
     symbols: np.ndarray
     tables: list[np.ndarray]
+    bits: np.ndarray
 
 
 def suffix_automaton(codes: list[int], symbols: int) -> np.ndarray:
@@ -76,29 +84,28 @@ def suffix_automaton(codes: list[int], symbols: int) -> np.ndarray:
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """One automaton per value of ``lang``, from excerpts of ``SAMPLE_TEXTS`` texts each.
 
-    ``docs`` has ``doc_id``, ``text`` and ``lang``; rows with a null in any of them teach nothing.  Only ids take
-    part in drawing the sample.
+    ``docs`` has ``doc_id``, ``text`` and ``lang``; rows with a null in any of them or an empty text teach nothing.
+    Only ids take part in drawing the sample.  A language whose excerpts hold no letter is left out.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = docs.where("doc_id is not null and lang is not null and text is not null")
+    rows = docs.where("doc_id is not null and lang is not null and text is not null and text <> ''")
     drawn = rows.select("lang", "doc_id").withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS)
     # SAMPLE_TEXTS ids per language.
     drawn = rows.join(F.broadcast(drawn.select("doc_id").distinct()), "doc_id")
     middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int") - SAMPLE_CHARS // 2)
-    excerpts = drawn.select("lang", F.substring("text", middle, F.lit(SAMPLE_CHARS)).alias("text")).distinct().collect()
+    excerpts = drawn.select("lang", F.substring("text", middle, F.lit(SAMPLE_CHARS)).alias("text")).where(F.col("text").rlike(r"\p{L}")).distinct().collect()
     samples: dict[str, list[str]] = {}
     for r in sorted(excerpts):
         samples.setdefault(r.lang, []).append(r.text)
-    # Samples of one length: the longer one would otherwise offer longer phrases.
     joined = {lang: _FOLD[np.frombuffer("\n".join(texts).encode(), np.uint8)] for lang, texts in samples.items()}
-    size = min((len(t) for t in joined.values()), default=0)
     seen = np.zeros(256, dtype=bool)
     for text in joined.values():
-        seen[text[:size]] = True
+        seen[text] = True
     width = int(seen.sum()) + 1
     symbols = np.where(seen, np.cumsum(seen), 0).astype(np.int32)
-    tables = [suffix_automaton(symbols[t[:size]].tolist(), width).ravel() * np.int32(width) for t in joined.values()]
-    return LanguageModel(list(joined), symbols[_FOLD], tables)
+    tables = [suffix_automaton(symbols[t].tolist(), width).ravel() * np.int32(width) for t in joined.values()]
+    bits = np.array([np.log2(len(t)) + PHRASE_BITS for t in joined.values()])
+    return LanguageModel(list(joined), symbols[_FOLD], tables, bits)
 
 
 def _phrases(pieces: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -129,7 +136,8 @@ def _parse(model: LanguageModel):
         padded = np.append(codes[data], np.int32(-1))
         pieces = padded[np.where(at < size, begin + at, len(data))]
         counts = np.array([np.bincount(rows, _phrases(pieces, t)) for t in packed])
-        rates = counts / np.maximum(lengths, 1)
+        # The last phrase of a piece is cut short by its end and counts half.
+        rates = (counts - per_row / 2) * model.bits[:, None] / np.maximum(lengths, 1)
         best = rates.argmin(axis=0)
         first = rates.min(axis=0)
         rest = np.partition(rates, 1, axis=0)[1] if len(packed) > 1 else np.full(len(first), np.inf)

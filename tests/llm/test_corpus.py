@@ -245,6 +245,17 @@ def test_classifiers_on_held_out_texts(spark):
     assert {r.doc_id: r.lang_pred for r in found.where("doc_id > 9000").collect()} == {9001: "und", 9002: "und", 9003: "und"}
 
 
+def test_rare_languages_do_not_blur_the_others(spark):
+    docs, _ = _labelled(spark)
+    rare = [(7001, "zuk wozz", "cc"), (7002, "", "cc"), (7003, "", "a0"), (7004, "12", "a1")]
+    model = language_id.learn_languages(docs.union(spark.createDataFrame(rare, docs.schema)))
+    assert model.names == ["aa", "bb", "cc"]
+    found = language_id.predict_languages(docs, model).join(docs.where("doc_id < 9000"), "doc_id")
+    assert found.count() == found.where("lang = lang_pred").count() == 600
+    more = spark.createDataFrame([(1, "wozz zuk zuk wozz", "cc")], docs.schema)
+    assert language_id.predict_languages(more, model).first().lang_pred == "cc"
+
+
 def test_rates_meet_targets(spark):
     docs, _ = _labelled(spark)
     labelled = docs.where("doc_id < 300").select("text", F.col("lang").alias("domain"))
