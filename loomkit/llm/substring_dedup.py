@@ -8,6 +8,9 @@ anchor that occurs only once is never moved.
 
 Each shard indexes its distinct segments and searches their windows backwards
 through the index, which keeps exactly those with a second occurrence.
+
+An anchor with more segments than one index takes would gather them all in one
+task.  Its windows are dealt by the hashes of their whole text instead.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.llm.fm_index import FMIndex
-from loomkit.llm.wordhash import Words, hash_runs, hash_words
+from loomkit.llm.wordhash import Words, hash_runs, hash_words, mix
 from loomkit.session import write_and_read
 
 PHRASE_WORDS = 12
@@ -66,8 +69,26 @@ def _anchors(window: int):
     return run
 
 
-def _cut(window: int):
-    """Segments whose anchor is among the text's repeated ones, with their words as text."""
+def _windows(window: int, common: np.ndarray):
+    """Every window whose anchor is a common one, with two hashes of its words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in hash_words(batch.column(1)):
+                first, counts, anchor = _segments(words, window)
+                mine = np.isin(anchor, common)
+                first, counts = first[mine], counts[mine]
+                at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                rows = np.searchsorted(words.starts, at, "right") - 1
+                keys = batch.column(0).take(pa.array(rows + words.first))
+                start = pa.array((at - words.starts[rows]).astype(np.int32))
+                hashes = [_long(hash_runs(h, window)[at]) for h in (words.hashes, mix(words.hashes + np.uint64(1)))]
+                yield pa.RecordBatch.from_arrays([keys, start, *hashes], names=["text_key", "start", "window_a", "window_b"])
+
+    return run
+
+
+def _cut(window: int, common: np.ndarray):
+    """Segments whose anchor is among the text's repeated ones and not a common one, with their words as text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(2)
@@ -79,6 +100,7 @@ def _cut(window: int):
                     low, high = np.searchsorted(rows, [row, row + 1])
                     repeated = lists[words.first + int(row)].values.to_numpy().view(np.uint64)
                     keep[low:high] = np.isin(anchor[low:high], repeated)
+                keep &= ~np.isin(anchor, common)
                 first, counts, anchor, rows = first[keep], counts[keep], anchor[keep], rows[keep]
                 last = first + counts + window - 2
                 passages = [words.data[words.begin[a] : words.end[b]].tobytes() for a, b in zip(first, last, strict=True)]
@@ -165,12 +187,15 @@ def cut_texts(docs: DataFrame, window: int) -> DataFrame:
     key = F.xxhash64("text").alias("text_key")
     given = docs.where("text is not null")
     anchors = write_and_read(given.select(key, "text").mapInArrow(_anchors(window), "text_key bigint, anchor bigint"), "anchors")
-    twice = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    twice = write_and_read(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "anchor_counts")
+    # Each stands for at least INDEX_WORDS words of text, so they are few.
+    common = twice.where(F.col("n") > INDEX_WORDS // window).select("anchor").collect()
+    common = np.array([r.anchor for r in common], dtype=np.int64).view(np.uint64)
     # One entry per anchor of one text: never longer than the text.
-    mine = anchors.join(twice, "anchor").groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"))
+    mine = anchors.join(twice.select("anchor"), "anchor").groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"))
     texts = given.groupBy(key).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     texts = write_and_read(texts.join(mine, "text_key"), "texts")
-    segments = texts.select("text_key", "text", "anchors").mapInArrow(_cut(window), "text_key bigint, start int, anchor bigint, passage string")
+    segments = texts.select("text_key", "text", "anchors").mapInArrow(_cut(window, common), "text_key bigint, start int, anchor bigint, passage string")
     segments = segments.withColumns({"set_a": F.xxhash64(F.lit(1), "passage"), "set_b": F.xxhash64(F.lit(2), "passage")})
     distinct = segments.groupBy("anchor", "set_a", "set_b").agg(F.count("*").alias("copies"), F.first("passage").alias("passage"))
     shards = distinct.repartition("anchor").sortWithinPartitions("anchor")
@@ -178,6 +203,10 @@ def cut_texts(docs: DataFrame, window: int) -> DataFrame:
     found = write_and_read(found.groupBy("set_a", "set_b").agg(F.collect_list("offset").alias("offsets")), "repeats")
     places = segments.select("text_key", "start", "set_a", "set_b").join(found, ["set_a", "set_b"])
     places = places.select("text_key", F.transform("offsets", lambda o: F.col("start") + o).alias("starts"))
+    if len(common):
+        windows = texts.select("text_key", "text").mapInArrow(_windows(window, common), "text_key bigint, start int, window_a bigint, window_b bigint")
+        again = windows.groupBy("window_a", "window_b").agg(F.count("*").alias("n")).where("n > 1").select("window_a", "window_b")
+        places = places.union(windows.join(again, ["window_a", "window_b"]).select("text_key", F.array("start").alias("starts")))
     places = places.groupBy("text_key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     cut = texts.join(places, "text_key", "left").select("text_key", "text", "starts", "copies")
     return cut.mapInArrow(_keep(window), "text_key bigint, n_words bigint, n_removed bigint, kept_text string")

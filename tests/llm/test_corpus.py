@@ -98,6 +98,24 @@ def test_repeated_passages_match_all_windows(docs):
     assert digests == {k: hashlib.sha256(t.encode()).hexdigest() for k, (_, _, t) in wanted.items()}
 
 
+def test_common_passages_are_not_gathered(docs, monkeypatch):
+    wanted = sorted(substring_dedup.remove_repeated_passages(docs).collect())
+    search = substring_dedup._search
+
+    def watched(window):
+        def run(batches):
+            batches = list(batches)
+            anchors = [a for b in batches for a in b.column(0).to_pylist()]
+            assert all(anchors.count(a) <= 4 for a in set(anchors))
+            yield from search(window)(iter(batches))
+
+        return run
+
+    monkeypatch.setattr(substring_dedup, "_search", watched)
+    monkeypatch.setattr(substring_dedup, "INDEX_WORDS", 4 * 35)
+    assert sorted(substring_dedup.remove_repeated_passages(docs).collect()) == wanted
+
+
 def test_fm_index_finds_repeats():
     text = np.array([1, 2, 3, 1, 2, 3, 4, 0, 2, 3, 4, 0])
     assert FMIndex(text, 3).repeated(text, np.array([0, 1, 2, 3, 4, 8]), 3).tolist() == [0, 3, 4, 8]
