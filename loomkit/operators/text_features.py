@@ -158,7 +158,8 @@ def word_vectors(
     """
     rows = df.where(F.col(terms_col).isNotNull()).select(terms_col)
     model = Word2Vec(
-        vectorSize=vector_size, minCount=min_count, maxIter=max_iter, stepSize=step_size, seed=seed, inputCol=terms_col
+        vectorSize=vector_size, minCount=min_count, maxIter=max_iter, stepSize=step_size, seed=seed,
+        numPartitions=max(1, rows.rdd.getNumPartitions()), inputCol=terms_col,
     ).fit(rows)
     counts = rows.select(F.explode(terms_col).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return counts.join(model.getVectors(), "word").select("word", "n", vector_to_array("vector").alias("vector"))

@@ -1,8 +1,9 @@
 import pytest
-from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover, Word2Vec
 from pyspark.sql import functions as F
 
 from loomkit.functions.text import space_tokens
+from loomkit.operators import text_features
 from loomkit.operators.text_features import hashed_term_counts
 from loomkit.plans import texts as X
 from tests.oracle import assert_same_rows
@@ -88,3 +89,16 @@ def test_every_word_has_a_vector(spark, sf0001):
     assert all(len(r.vector) == 3 and any(r.vector) for r in rows)
     frequent = X.word_vectors(spark, sf0001, min_count=5).collect()
     assert {r.word for r in frequent} == {r.word for r in rows if r.n >= 5}
+
+
+def test_word_vectors_train_on_all_partitions(spark, monkeypatch):
+    asked = []
+
+    def watched(**settings):
+        asked.append(settings.get("numPartitions", 1))
+        return Word2Vec(**settings)
+
+    monkeypatch.setattr(text_features, "Word2Vec", watched)
+    rows = spark.createDataFrame([(["red", "blue"],)] * 12, "terms array<string>").repartition(3)
+    assert {r.word: r.n for r in text_features.word_vectors(rows, "terms").collect()} == {"red": 12, "blue": 12}
+    assert asked == [3]
