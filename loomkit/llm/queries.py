@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.llm import decontamination, language_id, line_dedup, mixing, near_duplicates, nearest_neighbours, quality, quality_rules, sharding, substring_dedup, toxicity
+from loomkit.llm import decontamination, language_id, lexical_search, line_dedup, mixing, near_duplicates, nearest_neighbours, quality, quality_rules, sharding, substring_dedup, toxicity
 from loomkit.llm.samples import labelled_sample
 from loomkit.sources.tables import table_path
 
@@ -84,3 +84,8 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def voted_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document and keep it if the weighed votes of the quality rules say so."""
     return quality_rules.judge_documents(_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
