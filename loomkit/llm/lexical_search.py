@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from loomkit.llm.wordhash import hash_words
 from loomkit.session import write_and_read
 
-# Characters of terms: ASCII letters and digits, and everything beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Greatest share of the documents that a term of each owner occurs in.
 OWNERS = [0.01, 0.1, 1.0]
 # Bits of the filter that keeps terms of no item out of the postings.
@@ -63,6 +61,18 @@ def _terms(rows: DataFrame, wanted: bytes | None = None, documents: int = 0, tot
     return rows.mapInArrow(run, "id bigint, term bigint, impact bigint")
 
 
+def _corpus_size(docs: DataFrame) -> tuple[int, int]:
+    """Number of texts with a term, and of all their terms."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in hash_words(batch.column(0), punctuation=False):
+                counts = [[np.count_nonzero(np.diff(words.starts))], [len(words.hashes)]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in counts], names=["texts", "terms"])
+
+    texts, terms = docs.select("text").mapInArrow(run, "texts bigint, terms bigint").agg(F.sum("texts"), F.sum("terms")).first()
+    return texts or 0, terms or 0
+
+
 def _filter_bits(terms: DataFrame) -> bytes:
     """One bit for each of ``SLOTS`` groups of terms, set where ``terms`` holds one of the group."""
     bits = np.zeros(SLOTS, dtype=np.uint8)
@@ -132,11 +142,10 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     Null and empty texts have no terms.  Rows with a null ``doc_id`` count in the statistics but are not ranked; rows that
     share one are ranked once, by the best contribution of each term.  Rows that share an ``item_id`` form one item.
     """
-    size = docs.select(F.regexp_count("text", F.lit(TERM)).cast("bigint").alias("n")).where("n > 0").agg(F.count("*"), F.sum("n")).first()
-    documents, total = size[0], size[1] or 1
+    documents, total = _corpus_size(docs)
     asked = _terms(items.select(F.col("item_id").cast("bigint"), "text")).select(F.col("id").alias("item_id"), "term").distinct()
     asked = write_and_read(asked, "items")
-    found = _terms(docs.select(F.col("doc_id").cast("bigint"), "text"), _filter_bits(asked), documents, total)
+    found = _terms(docs.select(F.col("doc_id").cast("bigint"), "text"), _filter_bits(asked), documents, max(total, 1))
     postings = write_and_read(found.withColumnRenamed("id", "doc_id"), "postings")
 
     terms = postings.groupBy("term").agg(F.count("*").alias("df"), F.max("impact").alias("most"))
