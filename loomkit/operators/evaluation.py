@@ -7,10 +7,12 @@ rows is one row after the first aggregation.
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomkit.operators.ordering import running_totals
+from loomkit.session import write_and_read
 
 
 def accuracy(df: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
@@ -129,3 +131,21 @@ def best_threshold(df: DataFrame, score: str, positive: str, n_buckets: int | No
         F.col("b.f_measure").alias("f_measure"),
         F.col("b._pp").cast("bigint").alias("n_predicted_positive"),
     )
+
+
+def calibrated(df: DataFrame, score: str, positive: str) -> DataFrame:
+    """Least-squares fit of the outcome that never falls as the score grows: ``(score, n, positive_share, calibrated)``.
+
+    The fit works on one weighted point per distinct score.  Scores whose fitted values are equal form a pool; only
+    pools reach the driver.  As the shares of positives of successive pools are different fractions of whole row
+    counts, their number stays below the rows' to the power of two thirds.  Rows with a null score are left out.
+    """
+    n = F.col("pos") + F.col("neg")
+    counts = score_counts(df.where(F.col(score).isNotNull()), score, positive)
+    counts = counts.select(F.col("threshold").alias("score"), n.alias("n"), (F.col("pos") / n).alias("positive_share"))
+    counts = write_and_read(counts, "scores")
+    if counts.isEmpty():
+        return counts.withColumn("calibrated", F.lit(0.0))
+    points = counts.withColumn("weight", F.col("n").cast("double"))
+    fit = IsotonicRegression(featuresCol="score", labelCol="positive_share", weightCol="weight", predictionCol="calibrated")
+    return fit.fit(points).transform(points).drop("weight")

@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import ChiSquareTest, Correlation, KolmogorovSmirnovTest, Summarizer
+from pyspark.ml.stat import Correlation, KolmogorovSmirnovTest, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -143,14 +143,38 @@ def chisq_independence(df: DataFrame, row_key: str, col_key: str) -> DataFrame:
 
 
 def chisq_features(df: DataFrame, features_col: str, label_col: str) -> DataFrame:
-    """Independence test of every vector slot against the label (distinct values are categories)."""
-    res = ChiSquareTest.test(df, features_col, label_col, flatten=True)
-    return res.select(
-        F.col("featureIndex").cast("int").alias("feature"),
-        F.col("statistic"),
-        F.col("degreesOfFreedom").cast("int").alias("df"),
-        F.col("pValue").alias("p_value"),
-    )
+    """Independence test of every vector slot against the label; each distinct value, however many, is a category.
+
+    Only slots that aren't zero become rows.  How often a slot is zero follows from the label's
+    total, so sparse vectors are never filled up.  Rows with a null vector or label are left out.
+    """
+    vector = F.unwrap_udt(features_col)
+    rows = df.where(F.col(features_col).isNotNull() & F.col(label_col).isNotNull()).select(F.col(label_col).alias("label"), vector.alias("v"))
+    every = F.sequence(F.lit(0), F.size("v.values") - 1)
+    slots = F.when(F.col("v.type") == 0, F.col("v.indices")).when(F.size("v.values") > 0, every)
+    size = F.coalesce("v.size", F.size("v.values"))
+    totals = write_and_read(rows.groupBy("label").agg(F.count("*").alias("total"), F.max(size).alias("size")), "labels")
+    n, labels, size = totals.agg(F.sum("total"), F.count("*"), F.max("size")).first()
+    cells = rows.select("label", F.inline(F.arrays_zip(slots.alias("feature"), F.col("v.values").alias("value"))))
+    cells = cells.where("value <> 0").groupBy("feature", "value", "label").agg(F.count("*").alias("o"))
+    cells = write_and_read(cells, "cells").join(totals.select("label", "total"), "label")
+
+    # With R and C a cell's row and column totals, the statistic is n * (sum of o^2 / (R * C) - 1).
+    share = F.sum(F.col("o").cast("double") * F.col("o") / F.col("total"))
+    values = cells.groupBy("feature", "value").agg(F.sum("o").alias("r"), share.alias("s"))
+    values = values.groupBy("feature").agg(F.sum("r").alias("filled"), F.count("*").alias("values"), F.sum(F.col("s") / F.col("r")).alias("s"))
+    filled = cells.groupBy("feature", "label", "total").agg(F.sum("o").alias("o")).groupBy("feature").agg(share.alias("zero_s"))
+    slots = df.sparkSession.range(size or 0).select(F.col("id").cast("int").alias("feature"))
+    found = slots.join(values.join(filled, "feature"), "feature", "left").na.fill(0)
+    zeros = F.lit(n).cast("bigint") - F.col("filled")
+    # The zeros' own cells hold C - o rows each; their squares over C add up without listing labels that never fill the slot.
+    of_zeros = F.when(zeros > 0, (n - 2 * F.col("filled") + F.col("zero_s")) / zeros).otherwise(0.0)
+    kinds = F.col("values") + (zeros > 0).cast("int")
+    freedom = ((kinds - 1) * ((labels or 0) - 1)).cast("int")
+    tests = found.select("feature", (F.col("s") + of_zeros).alias("s"), freedom.alias("df"))
+    statistic = F.when(F.col("df") > 0, F.greatest(F.lit(0.0), n * (F.col("s") - 1))).otherwise(0.0)
+    tests = tests.select("feature", statistic.alias("statistic"), "df")
+    return tests.withColumn("p_value", chi2_sf_udf("statistic", F.col("df").cast("double")))
 
 
 def ks_test_normal(df: DataFrame, col: str, mean: float = 0.0, sd: float = 1.0) -> DataFrame:

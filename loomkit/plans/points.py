@@ -699,6 +699,11 @@ def eval_best_threshold(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.best_threshold(scored_points(spark, root), "score", "positive")
 
 
+def calibrated_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of the positive class at every distinct score, never falling as the score grows."""
+    return evaluation.calibrated(scored_points(spark, root), "score", "positive")
+
+
 def eval_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of a rule on the third measurement as a class prediction."""
     f3 = F.col("features")[2]
