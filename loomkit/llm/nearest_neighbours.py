@@ -109,7 +109,8 @@ class _Search:
         counts = np.bincount(row, minlength=len(better))
         place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         new, hits = np.full((len(better), counts.max()), -np.inf), np.full((len(better), counts.max()), -1)
-        new[row, place], hits[row, place] = scores[better[row], column], rows[column]
+        new[row, place] = _products(self.queries[who[better[row]]], self.vectors[rows[column]])
+        hits[row, place] = rows[column]
         who = who[better]
         new, hits = np.concatenate([self.scores[who], new], axis=1), np.concatenate([self.found[who], hits], axis=1)
         order = np.lexsort((np.where(hits >= 0, self.ids[hits], np.iinfo(np.int64).max), -new), axis=1)[:, : self.k]
@@ -117,6 +118,11 @@ class _Search:
         self.bound[who] = np.maximum(self.bound[who], self.scores[who][:, -1] - 1e-9 * self.scale[who])
 
 
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner product of each pair of rows, always summed in the same order, so that equal vectors tie exactly."""
+    return (left * right).sum(axis=1)
+
+
 def _lift(vectors: np.ndarray, longest: float) -> np.ndarray:
     scaled = vectors / longest
     rest = np.sqrt(np.maximum(0.0, 1 - (scaled**2).sum(axis=1)))
@@ -146,7 +152,7 @@ def _search(k: int, relax: float):
                 search.run(root)
                 row, place = np.nonzero(search.found >= 0)
                 hits = search.found[row, place]
-                scores = np.einsum("ij,ij->i", queries[row], vectors[hits])
+                scores = _products(queries[row], vectors[hits])
                 yield pa.RecordBatch.from_arrays([pa.array(query_ids[row]), pa.array(ids[hits]), pa.array(scores)], names=["query_id", "vec_id", "score"])
 
     return run

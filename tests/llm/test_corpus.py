@@ -166,6 +166,22 @@ def test_neighbours_match_brute_force(spark):
         assert np.allclose(scores[found[query]], scores[order[:5]])
 
 
+def test_ties_go_to_smaller_ids(spark):
+    """Among 3,000 vectors, 900 are copies of one."""
+    draw = np.random.default_rng(11)
+    vectors = draw.normal(size=(3000, 48)).astype(np.float32).astype(float)
+    vectors[draw.permutation(3000)[:900]] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>").repartition(4)
+    found = {}
+    for r in nearest_neighbours.nearest_neighbours(table, F.col("vec_id") % 10 == 0).collect():
+        found.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
+    assert len(found) == 300
+    for query, ranks in found.items():
+        scores = (vectors[query] * vectors).sum(axis=1)
+        order = [i for i in np.lexsort((np.arange(3000), -scores)) if i != query][:20]
+        assert [ranks[i + 1] for i in range(20)] == order
+
+
 def test_neighbours_of_mixed_lengths(spark):
     draw = np.random.default_rng(8)
     vectors = draw.normal(size=(3000, 16))
