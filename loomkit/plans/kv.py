@@ -7,16 +7,12 @@ table name a fresh table is created below the shared work folder.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkit.session import new_work_dir, unique_name
+from loomkit.session import new_work_dir, unique_name, write_report
 from loomkit.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 SEP = "\u0001"
 DEFAULT_FIELDS = ["key", "value"]
 
@@ -49,8 +45,12 @@ def parse_kv(lines: DataFrame) -> DataFrame:
     return lines.select(key.cast("int").alias("key"), value.alias("value"))
 
 
-def kv_table_load(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Create ``table (key int, value string)`` if absent, append the parsed lines, return its rows."""
+def kv_table_load(spark: SparkSession, root: str, table: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Create ``table (key int, value string)`` if absent, append the parsed lines, return its rows.
+
+    ``out_dir/row_count`` gets the number of rows that the table then holds.
+    """
+    out_dir = out_dir or new_work_dir(spark, "kv_load")
     if table is None:
         table = unique_name("kv")
         location = new_work_dir(spark, table)
@@ -59,7 +59,7 @@ def kv_table_load(spark: SparkSession, root: str, table: str | None = None) -> D
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (key INT, value STRING) USING parquet")
     parse_kv(read_table(spark, root, "kv_lines")).write.insertInto(table)
     loaded = spark.table(table)
-    log.info("table %s holds %d rows", table, loaded.count())
+    write_report(spark, [(table, loaded.count())], "table string, n_rows bigint", f"{out_dir}/row_count")
     return loaded
 
 

@@ -78,3 +78,8 @@ def write_and_read(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def write_report(spark: SparkSession, rows: list[tuple], schema: str, path: str) -> None:
+    """Write the few rows that a job reports beside its result, such as a model's coefficients."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(path)
