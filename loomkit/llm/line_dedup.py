@@ -6,7 +6,8 @@ The join on those prefix words applies, before looking at whole sets:
 
 * the length filter: similar sets have similar sizes,
 * the positional filter: a late first match leaves too few words to share,
-* a bitmap filter: sets that differ in more bits than words may differ drop out.
+* a bitmap filter: each word flips one of 128 bits, so sets that differ in more
+  bits than words may differ drop out.
 
 None of them loses a pair.  Survivors are verified on the full sets.
 """
@@ -19,13 +20,11 @@ from pyspark.sql import functions as F
 from loomkit.session import write_and_read
 
 RANKS = 1 << 13
-# Bitmaps of 64 bits that stand for a line's words.
-BITMAPS = 4
 
 
 def _word_hashes(line: Column) -> Column:
-    words = F.array_remove(F.array_distinct(F.split(line, r"[ \t\x0B\f\r]+")), "")
-    return F.transform(words, lambda w: F.xxhash64(w))
+    words = F.transform(F.array_remove(F.split(line, r"[ \t\x0B\f\r]+"), ""), lambda w: F.xxhash64(w))
+    return F.array_distinct(words)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -54,13 +53,18 @@ def _ordered(line: Column, ranks: Column) -> Column:
     return F.sort_array(F.transform(_word_hashes(line), number))
 
 
-def _bitmap(words: Column, k: int) -> Column:
-    """One bit for every word that belongs to bitmap ``k``."""
-    def bit(w: Column) -> Column:
-        one = F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(63).cast("int"))
-        return F.when(F.shiftrightunsigned(w, 6).bitwiseAND(BITMAPS - 1) == k, one).otherwise(0)
+def _bitmaps(words: Column) -> Column:
+    """Two times 64 bits, each telling whether an odd number of the words belongs to it."""
+    def flip(w: Column, half: int) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(63).cast("int"))
+        return F.when(w.bitwiseAND(64) == 64 * half, bit).otherwise(0)
 
-    return F.aggregate(words, F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseOR(bit(w)))
+    none = F.lit(0).cast("bigint")
+    return F.struct(*[F.aggregate(words, none, lambda bits, w: bits.bitwiseXOR(flip(w, half))).alias(f"half_{half}") for half in (0, 1)])
+
+
+def _differing(a: Column, b: Column) -> Column:
+    return F.bit_count(a["half_0"].bitwiseXOR(b["half_0"])) + F.bit_count(a["half_1"].bitwiseXOR(b["half_1"]))
 
 
 def _ceil(a: Column, b: int) -> Column:
@@ -77,20 +81,20 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
     lines = _lines(docs).where(F.col("line").rlike(r"[^ \t\x0B\f\r]"))
     sets = lines.select("doc_id", "line_no", _ordered(F.col("line"), ranks).alias("words"))
     probe = F.size("words") - _ceil(F.size("words") * percent, 100) + 1
-    bitmaps = [f"bits_{k}" for k in range(BITMAPS)]
-    bits = [_bitmap(F.col("words"), k).alias(name) for k, name in enumerate(bitmaps)]
+    # Half a hash is enough to find candidates by.
+    prefix = F.transform(F.slice("words", F.lit(1), probe), lambda w: w.bitwiseAND(0x7FFFFFFF).cast("int"))
     keyed = sets.select(
         F.xxhash64(F.lit(1), "words").alias("set_a"), F.xxhash64(F.lit(2), "words").alias("set_b"),
-        F.struct("doc_id", "line_no", F.size("words").alias("n"), *bits, F.slice("words", F.lit(1), probe).alias("prefix")).alias("first"),
+        F.struct("doc_id", "line_no", F.size("words").alias("n"), _bitmaps(F.col("words")).alias("bits"), prefix.alias("prefix")).alias("first"),
     )
     firsts = write_and_read(keyed.groupBy("set_a", "set_b").agg(F.min("first").alias("first")).select("first.*"), "lines")
 
-    entries = firsts.select("doc_id", "line_no", "n", *bitmaps, F.posexplode("prefix").alias("at", "word"))
+    entries = firsts.select("doc_id", "line_no", "n", "bits", F.posexplode("prefix").alias("at", "word"))
     # One earlier line is reason enough to go, so variants of one line are first held against the earliest of
     # their length.  Only lines that this leaves open look for other partners: no group yields all its pairs.
-    earliest = entries.groupBy("word", "n").agg(F.min(F.struct("doc_id", "line_no", *bitmaps)).alias("other"), F.count("*").alias("found"))
+    earliest = entries.groupBy("word", "n").agg(F.min(F.struct("doc_id", "line_no", "bits")).alias("other"), F.count("*").alias("found"))
     earliest = earliest.where("found > 1").select("word", "n", "other")
-    near = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"other.{b}"))) for b in bitmaps) <= 2 * (F.col("n") - _ceil(F.col("n") * 2 * percent, 100 + percent))
+    near = _differing(F.col("bits"), F.col("other.bits")) <= 2 * (F.col("n") - _ceil(F.col("n") * 2 * percent, 100 + percent))
     later = F.struct("doc_id", "line_no")
     earlier = F.struct("other.doc_id", "other.line_no")
     variants = entries.join(earliest, ["word", "n"]).where(near & (earlier < later)).select(earlier.alias("a"), later.alias("b")).distinct()
@@ -98,13 +102,13 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
 
     gone = settled.select("b.*", F.lit(True).alias("gone"))
     entries = firsts.join(gone, ["doc_id", "line_no"], "left").select(
-        "doc_id", "line_no", "n", *bitmaps, F.col("gone").isNotNull().alias("gone"), F.posexplode("prefix").alias("at", "word")
+        "doc_id", "line_no", "n", "bits", F.col("gone").isNotNull().alias("gone"), F.posexplode("prefix").alias("at", "word")
     )
     # Both sides are the same table, so one shuffle by word serves the join.
     left, right = ({c: F.col(f"{side}.{c}") for c in entries.columns} for side in ("left", "right"))
     shared = _ceil((left["n"] + right["n"]) * percent, 100 + percent)
     x, y = (F.struct(side["doc_id"], side["line_no"]) for side in (left, right))
-    differing = sum(F.bit_count(left[b].bitwiseXOR(right[b])) for b in bitmaps)
+    differing = _differing(left["bits"], right["bits"])
     candidates = entries.alias("left").join(entries.alias("right"), left["word"] == right["word"]).where(
         ((left["n"] < right["n"]) | ((left["n"] == right["n"]) & (x < y)))
         & ~F.when(x < y, right["gone"]).otherwise(left["gone"])
