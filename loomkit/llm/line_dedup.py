@@ -155,8 +155,14 @@ def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def drop_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` with near-repeated lines cut from ``text``; all columns stay.  ``doc_id`` must be unique."""
-    kept = kept_lines(docs, percent).where("n_removed > 0").select("doc_id", "kept")
-    lines = F.split("text", "\n")
+    """``docs`` with near-repeated lines cut from ``text``; all rows and columns stay.
+
+    Rows that share a ``doc_id`` must be repeats of one row.
+    """
+    kept = kept_lines(docs, percent).where("n_removed > 0").select(F.col("doc_id").alias("of"), "kept").distinct()
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    lines = F.split("row.text", "\n")
     cut = F.array_join(F.transform("kept", lambda i: F.get(lines, i)), "\n")
-    return docs.join(kept, "doc_id", "left").withColumn("text", F.when(F.col("kept").isNull(), F.col("text")).otherwise(cut)).select(docs.columns)
+    text = F.when(F.col("kept").isNull(), F.col("row.text")).otherwise(cut).alias("text")
+    joined = rows.join(kept, F.col("row.doc_id") == F.col("of"), "left")
+    return joined.select(*[text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

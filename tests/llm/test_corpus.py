@@ -166,6 +166,13 @@ def test_neighbours_match_brute_force(spark):
         assert np.allclose(scores[found[query]], scores[order[:5]])
 
 
+def test_cut_lines_leave_other_columns_and_repeated_rows(spark):
+    rows = [(1, "a b c d e\nf g h", 7, "own"), (2, "f g h\nnew words here", 8, None), (2, "f g h\nnew words here", 8, None), (None, "f g h", 9, "x")]
+    data = spark.createDataFrame(rows, "doc_id bigint, text string, kept int, of string")
+    found = sorted((tuple(r) for r in line_dedup.drop_similar_lines(data).collect()), key=str)
+    assert found == sorted([rows[0], (2, "new words here", 8, None), (2, "new words here", 8, None), rows[3]], key=str)
+
+
 def test_ties_go_to_smaller_ids(spark):
     """Among 3,000 vectors, 900 are copies of one."""
     draw = np.random.default_rng(11)
