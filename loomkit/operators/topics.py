@@ -14,6 +14,8 @@ from loomkit.session import persist_for_passes, write_and_read
 VOCABULARY = 1 << 16
 # Words in more than this share of the texts say little about a topic.
 COMMON_SHARE = 0.1
+# Words in fewer texts than this are left out as well.
+RARE_TEXTS = 3.0
 # Texts in each step of the topic fit, at least; every text is expected in one step or more.
 STEP_TEXTS = 20_000
 STEPS = 20
@@ -34,10 +36,10 @@ def topic_mixtures(df: DataFrame, text: str, k: int, seed: int) -> tuple[DataFra
     words = df.withColumn("_words", letter_words(text))
     filled = words.where(F.size("_words") > 0)
     n = filled.count()
-    counter = CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=VOCABULARY, minDF=2.0, maxDF=max(COMMON_SHARE * n, 2.0))
+    counter = CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=VOCABULARY, minDF=RARE_TEXTS, maxDF=max(COMMON_SHARE * n, RARE_TEXTS))
     counter = counter.fit(filled)
     if not counter.vocabulary:
-        raise ValueError("no word occurs in two texts or more, so there is nothing to learn topics from")
+        raise ValueError("too few texts share a word, so there is nothing to learn topics from")
     counts = persist_for_passes(counter.transform(filled.select("_words")).select("_counts"))
     rate = min(1.0, max(1 / STEPS, STEP_TEXTS / n))
     model = LDA(k=k, seed=seed, maxIter=STEPS, subsamplingRate=rate, featuresCol="_counts", topicDistributionCol="_topics").fit(counts)
