@@ -27,18 +27,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: int)
     return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(rows), "doc_id").select("text", "label", "draw")
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, balanced: bool = False) -> np.ndarray:
     """Weights of a ridge-penalised logistic regression, intercept first, by Newton steps.
 
-    Without rows the weights are zero, which predicts 0.5 everywhere.
+    Without rows the weights are zero, which predicts 0.5 everywhere.  ``balanced`` lets both labels count the
+    same, however many rows each has.
     """
+    share = y.mean() if balanced and 0 < y.sum() < len(y) else 0.5
+    count = np.where(y > 0, 0.5 / share, 0.5 / (1 - share))
     x = np.column_stack([np.ones(len(x)), x])
     penalty = np.full(x.shape[1], ridge)
     penalty[0] = 1e-3
     w = np.zeros(x.shape[1])
     for _ in range(50):
         p = logistic(x @ w)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (p - y) + penalty * w)
+        step = np.linalg.solve((x * (count * p * (1 - p))[:, None]).T @ x + np.diag(penalty), x.T @ (count * (p - y)) + penalty * w)
         w -= step
         if np.abs(step).max() < 1e-8:
             break
