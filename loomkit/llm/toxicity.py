@@ -2,9 +2,11 @@
 
 A lexicon of insulting words and word stems is learned from labelled texts.
 Small transducers then rewrite each clause that holds such a word: one marks
-insults aimed at somebody, one marks negated ones, one marks reported speech.
-They are composed into a single machine.  The weight of each kind of match
-comes from a logistic regression on the labelled texts.
+insults and threats aimed at somebody, one marks negated ones, one marks
+reported speech.  They are composed into a single machine whose weights say how
+much each kind of match counts: an aimed insult more than a plain one, a
+negated or reported one less.  A logistic regression on the labelled texts
+turns a text's total into a probability.
 """
 
 from __future__ import annotations
@@ -23,14 +25,13 @@ from loomkit.llm.samples import fit_logistic, held_out, labelled_sample, logisti
 
 SAMPLE_DOCUMENTS = 10_000
 STEM_CHARS = range(3, 9)
-MAX_CANDIDATES = 2_000
 MIN_WEIGHT = 3.0
 
 # Function words of English, German, French and Spanish.
 TARGETS = frozenset("you your yours he she they them him her du dein ihr euch sie er tu toi vous il elle ils tú usted ustedes él ella".split())
 NEGATIONS = frozenset("not no never without isn't aren't nicht kein keine nie ne pas jamais sans nunca sin ni".split())
 REPORTS = frozenset("said says say called calls wrote quoted claimed sagte sagt nannte schrieb dit disait écrit dijo dice llamó escribió".split())
-THREATS = frozenset("kill hurt destroy beat burn shoot die töten schlagen verbrennen tuer frapper brûler matar golpear quemar".split())
+THREATS = frozenset("kill hurt destroy beat burn shoot töten schlagen verbrennen tuer frapper brûler matar golpear quemar".split())
 
 _CLAUSE = re.compile(r"[.,;:!?\n]+")
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
@@ -44,7 +45,8 @@ NEGATED: Transducer = {(s, "N"): (1, "N") for s in range(4)} | {
     (s, a): ((s + 1) % 4, "n" if a in "IdHt" else a) for s in (1, 2, 3) for a in "IdHtTR."
 }
 REPORTED: Transducer = {(0, "R"): (1, "R")} | {(1, a): (1, "q") for a in "IdHt"}
-KINDS = "IdnqHt"
+# What each kind of match counts: plain, aimed, negated and reported insults; plain and aimed threats.
+KINDS = {"I": 1.0, "d": 1.5, "n": 0.3, "q": 0.5, "H": 0.5, "t": 1.5}
 
 
 def compose(first: Transducer, second: Transducer) -> Transducer:
@@ -65,7 +67,7 @@ GRAMMAR = compose(compose(AIMED, NEGATED), REPORTED)
 
 @dataclass
 class ToxicityModel:
-    """Lexicon with a weight per entry (a trailing ``*`` marks a stem with more letters to come) and match-kind weights."""
+    """Lexicon with a weight per entry (a trailing ``*`` marks a stem with more letters to come), intercept and slope."""
 
     lexicon: dict[str, float]
     weights: np.ndarray
@@ -103,12 +105,8 @@ def clause_matches(text: str, model: ToxicityModel) -> Counter[str]:
 
 
 def _features(texts: list[str | None], model: ToxicityModel) -> np.ndarray:
-    rows = np.zeros((len(texts), len(KINDS) + 1))
-    for i, text in enumerate(texts):
-        if text:
-            found = clause_matches(text.lower(), model)
-            rows[i] = [found[k] for k in KINDS] + [found["I"] + found["d"] + found["n"] + found["q"]]
-    return np.log1p(rows)
+    found = [clause_matches((text or "").lower(), model) for text in texts]
+    return np.log1p([[sum(KINDS[k] * v for k, v in f.items())] for f in found]).reshape(len(texts), 1)
 
 
 def choose_entries(strong: list[Row], support: float, bad_words: float, clean_words: float) -> dict[str, float]:
@@ -119,7 +117,7 @@ def choose_entries(strong: list[Row], support: float, bad_words: float, clean_wo
     """
     chosen: dict[str, tuple[float, int, int]] = {}
     for r in sorted(strong, key=lambda r: (-r.weight, -len(r.entry), r.entry)):
-        if any(e.endswith("*") and r.entry.startswith(e[:-1]) for e in chosen):
+        if any(r.entry[:k] + "*" in chosen for k in STEM_CHARS):
             continue
         inner = [v for e, v in chosen.items() if r.entry.endswith("*") and e.startswith(r.entry[:-1])]
         bad, clean = r.bad - sum(v[1] for v in inner), r.n - r.bad - sum(v[2] for v in inner)
@@ -148,8 +146,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, bound: int = SAMPLE_DOCUM
     support = max(3, 0.02 * toxic)
     odds = (F.col("bad") + 0.5) / bad_words / ((F.col("n") - F.col("bad") + 0.5) / clean_words)
     strong = entries.withColumn("weight", F.log(odds)).where((F.col("bad") >= support) & (F.col("weight") >= MIN_WEIGHT))
-    strong = strong.orderBy(F.desc(F.col("weight") * F.sqrt("bad")), "entry").limit(MAX_CANDIDATES).collect()
-    model = ToxicityModel(choose_entries(strong, support, bad_words, clean_words), np.zeros(len(KINDS) + 2))
+    # Every entry stands in 2 % of the toxic texts of a bounded sample, so there are few.
+    model = ToxicityModel(choose_entries(strong.collect(), support, bad_words, clean_words), np.zeros(2))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
