@@ -78,23 +78,15 @@ def fit_rates(cells: DataFrame, weights: list[float], max_rate: float, budget: f
     return steps
 
 
-def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], max_rate: float = 4.0) -> DataFrame:
-    """All columns of ``docs`` plus ``tokens``, ``domain_p``, ``rate`` and ``copies``.
-
-    ``docs`` has ``doc_id`` and ``text``; columns named like the new ones are replaced.  ``labelled(text, domain)``
-    is a bounded sample.  ``copies`` is the rate rounded up or down at random, repeatably, so that sums keep the
-    weights.  Texts that are null or have no words have no tokens and rate 1, as have all documents if fewer than
-    two domains are labelled.
-    """
-    names = ["tokens", "domain_p", "rate", "copies"]
-    docs = docs.drop(*names)
+def _rated(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], max_rate: float) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, beside its tokens, domain probabilities, rate and copies."""
+    text = F.coalesce("text", F.lit(""))
+    given = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), text.alias("text"))
     known = {r.domain for r in labelled.where("text is not null").select("domain").distinct().collect()}
     domains = sorted(d for d in targets if d in known)
     if len(domains) < 2:
-        return docs.withColumns({"tokens": F.lit(0).cast("bigint"), "domain_p": F.array().cast("array<double>"), "rate": F.lit(1.0), "copies": F.lit(1)})
+        return given.select("doc", F.lit(0).cast("bigint").alias("tokens"), F.array().cast("array<double>").alias("domain_p"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     model = fit_domains(labelled, domains)
-    text = F.coalesce("text", F.lit(""))
-    given = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), text.alias("text"))
     rounded = F.transform(vector_to_array("p"), lambda p: F.round(p, DECIMALS))
     scored = model.transform(given).select("doc", F.size("words").cast("bigint").alias("tokens"), rounded.alias("domain_p"))
     scored = write_and_read(scored, "domains")
@@ -102,11 +94,23 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, flo
     steps = fit_rates(cells, [float(targets[d]) for d in domains], max_rate)
     rate = F.when(F.col("tokens") > 0, _rate(steps, max_rate)).otherwise(1.0)
     draw = F.pmod(F.xxhash64("doc.doc_id", "doc.text", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
-    out = scored.withColumn("rate", rate)
-    return out.withColumn("copies", F.floor(F.col("rate") + draw).cast("int")).select("doc.*", *names)
+    return scored.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
+
+
+def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], max_rate: float = 4.0) -> DataFrame:
+    """All columns of ``docs`` plus ``tokens``, ``domain_p``, ``rate`` and ``copies``.
+
+    ``docs`` has ``doc_id`` and ``text``; columns named like the new ones are replaced.  ``labelled(text, domain)``
+    is a bounded sample.  ``copies`` is the rate rounded up or down at random, repeatably, so that sums keep the
+    weights.  Texts that are null or have no words have no tokens and rate 1, as have all documents if fewer than
+    two domains are labelled.
+    """
+    new = ["tokens", "domain_p", "rate", "copies"]
+    rated = _rated(docs, labelled, targets, max_rate)
+    return rated.select(*[F.col(f"doc.`{c}`") for c in docs.columns if c not in new], *new)
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], max_rate: float = 1.0) -> DataFrame:
-    """The documents at their sampling rates, with the columns of ``docs``; a rate above 1 repeats a document."""
-    mixed = mixing_rates(docs, labelled, targets, max_rate).where("copies > 0")
-    return mixed.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    """The documents at their sampling rates, unchanged in all columns; a rate above 1 repeats a document."""
+    mixed = _rated(docs, labelled, targets, max_rate).where("copies > 0")
+    return mixed.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*")

@@ -99,25 +99,58 @@ def read_slot_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{folder}/version={version}")
 
 
+def _sized(docs: DataFrame, slots: int) -> DataFrame:
+    """``size``, ``virtual_slot`` and the whole row as ``doc``, so that no column of the caller's clashes."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "doc_id", "text")
+    return with_slot(rows, slots).drop("doc_id", "text")
+
+
+def _placed(sized: DataFrame, slot_map: DataFrame) -> DataFrame:
+    """The documents with their shard; the map has one row per slot, so it is small whatever the data's size."""
+    kept = [c for c in sized.schema["doc"].dataType.names if c not in ("size", "virtual_slot", "shard")]
+    rows = sized.join(F.broadcast(slot_map.select("virtual_slot", "shard")), "virtual_slot")
+    return rows.select(*[F.col(f"doc.`{c}`") for c in kept], "size", "virtual_slot", "shard")
+
+
 def assign_shards(docs: DataFrame, shards: int, slots: int = SLOTS, map_folder: str | None = None) -> DataFrame:
     """All columns of ``docs`` plus ``size``, ``virtual_slot`` and ``shard``; shards hold near-equal bytes.
 
-    Columns of these names in ``docs`` are replaced.  The map's first version is written to ``map_folder`` (by
-    default a new folder in the shared work area).  An empty table gives an empty result.
+    Columns of these names in ``docs`` are replaced.  The map's first version is written to ``map_folder``, which
+    must not hold a map yet (by default a new folder in the shared work area); ``reassign_shards`` goes on from
+    there.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
     folder = map_folder or new_work_dir(spark, "slot-map")
-    slotted = with_slot(docs.drop("size", "virtual_slot", "shard"), slots)
-    totals = slot_totals(slotted)
+    sized = _sized(docs, slots)
+    totals = slot_totals(sized)
     placed = pack_slots({k: b for k, (_, b) in totals.items()}, shards, slots)
     write_slot_map(spark, folder, 1, placed, {k: n for k, (n, _) in totals.items()})
-    # One row per slot: small whatever the data's size.
-    return slotted.join(F.broadcast(read_slot_map(spark, folder, 1)), "virtual_slot")
+    return _placed(sized, read_slot_map(spark, folder, 1))
+
+
+def reassign_shards(docs: DataFrame, shards: int, map_folder: str, tolerance: float = 0.01) -> DataFrame:
+    """Like ``assign_shards``, from the newest map in ``map_folder``: only slots that balance needs change shards.
+
+    For a corpus that has grown or a new number of shards.  Writes the next version of the map and leaves the
+    older ones, so that earlier placements can still be read.
+    """
+    spark = docs.sparkSession
+    version = spark.read.parquet(map_folder).agg(F.max("version")).first()[0]
+    # One row per slot.
+    placed = {r.virtual_slot: r.shard for r in read_slot_map(spark, map_folder, version).collect()}
+    sized = _sized(docs, len(placed))
+    totals = slot_totals(sized)
+    moved = rebalance(placed, {k: b for k, (_, b) in totals.items()}, shards, tolerance)
+    write_slot_map(spark, map_folder, version + 1, moved, {k: n for k, (n, _) in totals.items()})
+    return _placed(sized, read_slot_map(spark, map_folder, version + 1))
 
 
 def shard_places(docs: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
     """One row per document: its shard and its place there, gapless from 0, with size and text checksum."""
-    sharded = assign_shards(docs.select("doc_id", "text"), shards, slots)
-    rows = sharded.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), "virtual_slot", "shard", "first_place")
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "slot-map")
+    sharded = assign_shards(docs.select("doc_id", "text"), shards, slots, folder)
+    first = F.broadcast(read_slot_map(spark, folder, 1).select("virtual_slot", "first_place"))
+    rows = sharded.join(first, "virtual_slot").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit("")))).drop("text")
     within = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32")
     return rows.withColumn("place", F.col("first_place") + F.row_number().over(within) - 1).drop("first_place")

@@ -150,6 +150,27 @@ def test_shards_are_even_and_places_gapless(docs):
     assert set(sharding.rebalance(placed, sizes, 3).values()) == {0, 1, 2}
 
 
+def test_stored_slot_map_moves_on(spark, tmp_path):
+    rows = [(i, "x" * (i % 50), f"own{i}", i) for i in range(3000)] + [(None, None, None, None)] * 2
+    data = spark.createDataFrame(rows, "doc_id bigint, text string, first_place string, place int")
+    folder = str(tmp_path / "map")
+    first = sharding.assign_shards(data, 4, 256, folder)
+    assert sorted(map(tuple, first.select(data.columns).collect()), key=str) == sorted(rows, key=str)
+    before = {r.virtual_slot: r.shard for r in first.collect()}
+    for shards, version in ((5, 2), (5, 3), (3, 4)):
+        now = sharding.reassign_shards(data, shards, folder, tolerance=0.05)
+        assert now.columns == first.columns and now.count() == len(rows)
+        loads = [r.total for r in now.groupBy("shard").agg(F.sum("size").alias("total")).collect()]
+        assert len(loads) == shards and max(loads) - min(loads) <= 0.05 * sum(loads) / shards
+        after = {r.virtual_slot: r.shard for r in now.collect()}
+        if version == 2:
+            assert {after[k] for k in after if after[k] != before[k]} == {4}
+        if version == 3:
+            assert after == before
+        before = after
+    assert {r.version for r in spark.read.parquet(folder).select("version").distinct().collect()} == {1, 2, 3, 4}
+
+
 def test_neighbours_match_brute_force(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(1500, 8)).round(3)
@@ -250,11 +271,23 @@ def test_leaks_match_full_alignment(spark):
 
 
 def test_grammar_tells_kinds_apart():
-    model = toxicity.ToxicityModel({"idiot": 2.0, "moro*": 3.0}, np.zeros(8))
+    model = toxicity.ToxicityModel({"idiot": 2.0, "moro*": 3.0}, np.array([-4.0, 2.0]))
     kinds = {t: dict(+toxicity.clause_matches(t, model)) for t in ("an idiot", "you idiot", "not an idiot", "he said moron", "kill. idiotic")}
     assert kinds["an idiot"] == {"I": 2.0} and kinds["you idiot"] == {"d": 2.0} and kinds["not an idiot"] == {"n": 2.0}
     assert kinds["he said moron"] == {"q": 3.0} and kinds["kill. idiotic"] == {"H": 1.0}
 
+    texts = ["a house", "he said moron", "a moron", "you moron", "they will kill you"]
+    none, reported, plain, aimed, threat = toxicity._features(texts, model)[:, 0]
+    assert none < reported < plain < aimed and none < threat
+
+
+def test_size_difference_alone_tells_good_from_bad():
+    draw = random.Random(2)
+    texts = [" ".join("".join(draw.choices(["ba", "du", "gor", "lim"], k=3)) for _ in range(60)) for _ in range(80)]
+    bad = [t.replace(" ", "!! ").upper() for t in texts]
+    found = quality.size_differences([*texts[40:], *bad[40:], None, ""], quality._dictionary(texts[:40]), quality._dictionary(bad[:40]))
+    assert (found[:40] > 0).all() and (found[40:80] < 0).all() and not found[80:].any()
+
 
 def _labelled(spark):
     """Made-up corpus: half the texts hold insults, half of the others are tables; two invented languages."""
@@ -303,7 +336,9 @@ def test_rates_meet_targets(spark):
     rows = mixing.mixing_rates(docs, labelled, {"aa": 0.8, "bb": 0.2}).where("tokens > 0")
     a, b = rows.agg(F.sum(F.expr("rate * tokens * domain_p[0]")), F.sum(F.expr("rate * tokens * domain_p[1]"))).first()
     assert abs(a / (a + b) - 0.8) < 0.002
-    assert mixing.mix_documents(docs, labelled, {"aa": 0.8, "bb": 0.2}).columns == docs.columns
+    own = docs.selectExpr("*", "doc_id as rate", "'mine' as copies", "lang as tokens", "1 as domain_p")
+    mixed = mixing.mix_documents(own, labelled, {"aa": 0.8, "bb": 0.2})
+    assert mixed.columns == own.columns and 0 < mixed.count() < own.count() and mixed.exceptAll(own).isEmpty()
     assert mixing.mix_documents(docs, labelled.limit(0), {"aa": 1.0}).count() == docs.count()
 
 
