@@ -36,7 +36,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def deal_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add each document's shard; shards hold near-equal bytes."""
-    return sharding.assign_shards(docs, queries.SHARDS).drop("first_place")
+    return sharding.assign_shards(docs, queries.SHARDS)
 
 
 STAGES = [
