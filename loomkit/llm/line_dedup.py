@@ -6,7 +6,7 @@ The join on those prefix words applies, before looking at whole sets:
 
 * the length filter: similar sets have similar sizes,
 * the positional filter: a late first match leaves too few words to share,
-* a bitmap filter: each word flips one of 128 bits, so sets that differ in more
+* a bitmap filter: each word flips one of 64 or 128 bits, so sets that differ in more
   bits than words may differ drop out.
 
 None of them loses a pair.  Survivors are verified on the full sets.
@@ -14,17 +14,31 @@ None of them loses a pair.  Survivors are verified on the full sets.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.session import write_and_read
 
-RANKS = 1 << 13
+# Groups of words that are counted together; every task holds so many numbers.
+SLOTS = 1 << 18
+# Commonness of a group of words: this many steps for each doubling of its count, so seven bits are enough.
+STEPS = 4
+# Words found this often may belong to a large group of variants of one line.
+CROWD = 1024
+# Lines of so many words have a bitmap of 128 bits, others of 64.
+LONG = 64
+
+
+def _words(line: Column) -> Column:
+    """Words of a line; most lines have spaces only, at which splitting is quicker."""
+    return F.when(line.rlike(r"[\t\x0B\f\r]"), F.split(line, r"[ \t\x0B\f\r]+")).otherwise(F.split(line, " "))
 
 
 def _word_hashes(line: Column) -> Column:
-    words = F.transform(F.array_remove(F.split(line, r"[ \t\x0B\f\r]+"), ""), lambda w: F.xxhash64(w))
-    return F.array_distinct(words)
+    return F.array_distinct(F.transform(F.array_remove(_words(line), ""), lambda w: F.xxhash64(w)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -32,39 +46,45 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _rarity(docs: DataFrame) -> Column:
-    """Rank of each of ``RANKS`` groups of words, rarest first, as one constant array."""
-    words = docs.select(F.explode(F.split("text", r"[ \t-\r]+")).alias("word"))
-    counted = words.groupBy(F.xxhash64("word").bitwiseAND(RANKS - 1).alias("g")).count().collect()  # RANKS rows at most
-    counts = {r.g: r["count"] for r in counted}
-    order = sorted(range(RANKS), key=lambda g: (counts.get(g, 0), g))
-    ranks = [0] * RANKS
-    for rank, group in enumerate(order):
-        ranks[group] = rank
-    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
+def _level(count: Column) -> Column:
+    return F.least(F.floor(STEPS * F.log2(count)), F.lit(127)).cast("int")
+
+
+def _commonness(docs: DataFrame) -> Column:
+    """Level of each of ``SLOTS`` groups of words, as one constant array."""
+    words = docs.select(F.explode(_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
+    counted = words.groupBy(F.xxhash64("word").bitwiseAND(SLOTS - 1).cast("int").alias("slot")).count()
+    counted = counted.select("slot", _level(F.col("count")).alias("level")).toArrow()  # SLOTS rows at most
+    levels = np.zeros(SLOTS, np.uint8)
+    levels[counted["slot"].to_numpy()] = counted["level"].to_numpy()
+    return F.split(F.lit(",".join(map(str, levels.tolist()))), ",").cast("array<bigint>")
 
 
-def _ordered(line: Column, ranks: Column) -> Column:
-    """A line's words as sorted numbers: the rarity rank in the high bits, the word's hash below."""
+def _ordered(line: Column, levels: Column) -> Column:
+    """A line's words as sorted numbers: the commonness in the high bits, the word's hash below."""
     def number(h: Column) -> Column:
-        rank = F.get(ranks, h.bitwiseAND(RANKS - 1).cast("int"))
-        return F.shiftleft(rank, 50).bitwiseOR(F.shiftrightunsigned(h, 14))
+        level = F.get(levels, h.bitwiseAND(SLOTS - 1).cast("int"))
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
     return F.sort_array(F.transform(_word_hashes(line), number))
 
 
 def _bitmaps(words: Column) -> Column:
-    """Two times 64 bits, each telling whether an odd number of the words belongs to it."""
-    def flip(w: Column, half: int) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(63).cast("int"))
-        return F.when(w.bitwiseAND(64) == 64 * half, bit).otherwise(0)
+    """Each bit tells whether an odd number of the words belongs to it: 64 bits, and as many again for long lines."""
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
 
-    none = F.lit(0).cast("bigint")
-    return F.struct(*[F.aggregate(words, none, lambda bits, w: bits.bitwiseXOR(flip(w, half))).alias(f"half_{half}") for half in (0, 1)])
+    def flips(words: Column) -> Column:
+        return F.aggregate(words, none, lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63).cast("int"))))
 
+    more = F.when(F.size(words) >= LONG, flips(F.filter(words, lambda w: w.bitwiseAND(64) == 64))).otherwise(none)
+    return F.struct(flips(words).bitwiseXOR(more).alias("half_0"), more.alias("half_1"))
 
-def _differing(a: Column, b: Column) -> Column:
-    return F.bit_count(a["half_0"].bitwiseXOR(b["half_0"])) + F.bit_count(a["half_1"].bitwiseXOR(b["half_1"]))
+
+def _differing(a: Column | dict[str, Column], b: Column | dict[str, Column], sizes: tuple[Column, Column]) -> Column:
+    """Bits that differ; both halves of a long line are laid over each other to compare it with a short one."""
+    x, y = (a[half].bitwiseXOR(b[half]) for half in ("half_0", "half_1"))
+    mixed = (sizes[0] >= LONG) != (sizes[1] >= LONG)
+    return F.when(mixed, F.bit_count(x.bitwiseXOR(y))).otherwise(F.bit_count(x) + F.bit_count(y))
 
 
 def _ceil(a: Column, b: int) -> Column:
@@ -76,45 +96,53 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
 
     Both have ``doc_id`` and ``line_no``; similarity is the Jaccard index in percent.
     """
-    ranks = _rarity(docs)
+    levels = _commonness(docs)
     # A filter on the words themselves would be evaluated below the projection and order them twice.
     lines = _lines(docs).where(F.col("line").rlike(r"[^ \t\x0B\f\r]"))
-    sets = lines.select("doc_id", "line_no", _ordered(F.col("line"), ranks).alias("words"))
+    sets = lines.select("doc_id", "line_no", _ordered(F.col("line"), levels).alias("words"))
     probe = F.size("words") - _ceil(F.size("words") * percent, 100) + 1
-    # Half a hash is enough to find candidates by.
-    prefix = F.transform(F.slice("words", F.lit(1), probe), lambda w: w.bitwiseAND(0x7FFFFFFF).cast("int"))
+    # Half a hash is enough to find candidates by; words of a crowd are below 0.
+    crowd = int(STEPS * math.log2(CROWD)) << 56
+    half = F.lit(0x7FFFFFFF).cast("bigint")
+    prefix = F.transform(F.slice("words", F.lit(1), probe), lambda w: (w.bitwiseAND(half) - F.when(w >= crowd, half + 1).otherwise(0)).cast("int"))
     keyed = sets.select(
         F.xxhash64(F.lit(1), "words").alias("set_a"), F.xxhash64(F.lit(2), "words").alias("set_b"),
         F.struct("doc_id", "line_no", F.size("words").alias("n"), _bitmaps(F.col("words")).alias("bits"), prefix.alias("prefix")).alias("first"),
     )
     firsts = write_and_read(keyed.groupBy("set_a", "set_b").agg(F.min("first").alias("first")).select("first.*"), "lines")
 
-    entries = firsts.select("doc_id", "line_no", "n", "bits", F.posexplode("prefix").alias("at", "word"))
     # One earlier line is reason enough to go, so variants of one line are first held against the earliest of
     # their length.  Only lines that this leaves open look for other partners: no group yields all its pairs.
+    entries = firsts.select("doc_id", "line_no", "n", "bits", F.explode(F.filter("prefix", lambda w: w < 0)).alias("word"))
     earliest = entries.groupBy("word", "n").agg(F.min(F.struct("doc_id", "line_no", "bits")).alias("other"), F.count("*").alias("found"))
     earliest = earliest.where("found > 1").select("word", "n", "other")
-    near = _differing(F.col("bits"), F.col("other.bits")) <= 2 * (F.col("n") - _ceil(F.col("n") * 2 * percent, 100 + percent))
+    near = _differing(F.col("bits"), F.col("other.bits"), (F.col("n"), F.col("n"))) <= 2 * (F.col("n") - _ceil(F.col("n") * 2 * percent, 100 + percent))
     later = F.struct("doc_id", "line_no")
     earlier = F.struct("other.doc_id", "other.line_no")
     variants = entries.join(earliest, ["word", "n"]).where(near & (earlier < later)).select(earlier.alias("a"), later.alias("b")).distinct()
     settled = write_and_read(_alike(write_and_read(variants, "pairs"), docs, percent), "repeats")
 
+    # Sizes with as many binary digits meet; a line also goes to the shorter sizes that it may resemble.
     gone = settled.select("b.*", F.lit(True).alias("gone"))
-    entries = firsts.join(gone, ["doc_id", "line_no"], "left").select(
-        "doc_id", "line_no", "n", "bits", F.col("gone").isNotNull().alias("gone"), F.posexplode("prefix").alias("at", "word")
-    )
-    # Both sides are the same table, so one shuffle by word serves the join.
+    among = F.explode(F.sequence(F.length(F.bin(_ceil(F.col("n") * percent, 100))), F.length(F.bin("n")))).alias("among")
+    entries = firsts.join(gone, ["doc_id", "line_no"], "left").select("doc_id", "line_no", "n", "bits.*", F.col("gone").isNotNull().alias("gone"), "prefix", among)
+    # With a lower bound for the partner's size, more words are shared, so fewer must be looked at.
+    smallest = F.call_function("shiftleft", F.lit(1), F.col("among") - 1)
+    probe = F.col("n") - _ceil((F.col("n") + smallest) * percent, 100 + percent) + 1
+    prefix = F.slice("prefix", F.lit(1), F.least(probe, F.size("prefix")))
+    entries = entries.select("doc_id", "line_no", "n", "half_0", "half_1", "gone", "among", F.posexplode(prefix).alias("at", "word"))
+    entries = entries.select("half_0", "half_1", (F.col("word").cast("bigint") * 32 + F.col("among")).alias("key"), "doc_id", "line_no", "n", "at", "gone")
+    # Both sides are the same table, so one shuffle by word serves the join.  The left line is the shorter one.
     left, right = ({c: F.col(f"{side}.{c}") for c in entries.columns} for side in ("left", "right"))
     shared = _ceil((left["n"] + right["n"]) * percent, 100 + percent)
     x, y = (F.struct(side["doc_id"], side["line_no"]) for side in (left, right))
-    differing = _differing(left["bits"], right["bits"])
-    candidates = entries.alias("left").join(entries.alias("right"), left["word"] == right["word"]).where(
-        ((left["n"] < right["n"]) | ((left["n"] == right["n"]) & (x < y)))
-        & ~F.when(x < y, right["gone"]).otherwise(left["gone"])
+    candidates = entries.alias("left").join(entries.alias("right"), left["key"] == right["key"]).where(
+        (left["n"] <= right["n"])
         & (left["n"] * 100 >= right["n"] * percent)
+        & (_differing(left, right, (left["n"], right["n"])) <= left["n"] + right["n"] - 2 * shared)
         & (F.least(left["n"] - left["at"], right["n"] - right["at"]) >= shared)
-        & (differing <= left["n"] + right["n"] - 2 * shared)
+        & ((left["n"] < right["n"]) | (x < y))
+        & ~F.when(x < y, right["gone"]).otherwise(left["gone"])
     )
     pairs = write_and_read(candidates.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct(), "pairs")
     repeats = settled.union(_alike(pairs, docs, percent))
@@ -123,7 +151,7 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
 
 def _alike(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The distinct ``b`` of pairs ``(a, b)`` of lines whose full word sets reach the similarity."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct().select("at.*")
+    wanted = write_and_read(pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct().select("at.*"), "wanted")
     lines = _lines(docs).join(wanted, ["doc_id", "line_no"], "left_semi")
     lines = lines.select(F.struct("doc_id", "line_no").alias("at"), _word_hashes(F.col("line")).alias("words"))
     lines = write_and_read(lines.dropDuplicates(["at"]), "words")

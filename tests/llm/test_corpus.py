@@ -135,6 +135,33 @@ def test_similar_lines_match_all_pairs(docs):
     assert cut.columns == docs.columns and cut.count() == docs.count()
 
 
+def test_similar_long_lines_match_all_pairs(spark):
+    """Made-up lines of 25 to 160 words, each a variant of one of a few lines, around the sizes where filters change."""
+    draw = random.Random(8)
+    lines = []
+    for size in (26, 33, 60, 66, 72, 130, 140):
+        base = [f"w{draw.randrange(400)}" for _ in range(size)]
+        for _ in range(12):
+            kept = [w for w in base if draw.random() > 0.08]
+            lines.append(kept + [f"w{draw.randrange(400)}" for _ in range(draw.randrange(size // 8))])
+    draw.shuffle(lines)
+    data = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id bigint, text string")
+    sets = [set(words) for words in lines]
+    gone = {i for i, b in enumerate(sets) if any(100 * len(a & b) >= 80 * len(a | b) for a in sets[:i])}
+    assert 10 < len(gone) < 70
+    assert {r.doc_id for r in line_dedup.kept_lines(data).where("n_removed = 1").collect()} == gone
+
+
+def test_rare_words_come_first(spark):
+    """Lines are looked up by their first words, so among many words the single ones must lead."""
+    rows = [(i, f"often{i % 3000} single{i}") for i in range(30_000)]
+    data = spark.createDataFrame(rows, "doc_id bigint, text string")
+    ordered = line_dedup._ordered(F.col("text"), line_dedup._commonness(data))
+    single = F.xxhash64(F.split("text", " ")[1])
+    led = data.where(ordered[0].bitwiseAND((1 << 56) - 1) == F.shiftrightunsigned(single, 8)).count()
+    assert led > 0.95 * len(rows)
+
+
 def test_shards_are_even_and_places_gapless(docs):
     rows = sharding.shard_places(docs, 4).collect()
     assert len(rows) == docs.count()
