@@ -30,20 +30,23 @@ STEPS = 4
 CROWD = 1024
 # Lines of so many words have a bitmap of 128 bits, others of 64.
 LONG = 64
+# Groups of documents, each with 64 bits that tell which lines may be wanted: so many rows at most go to every task.
+FILTER_ROWS = 1 << 20
 
 
 def _words(line: Column) -> Column:
     """Words of a line; most lines have spaces only, at which splitting is quicker."""
-    return F.when(line.rlike(r"[\t\x0B\f\r]"), F.split(line, r"[ \t\x0B\f\r]+")).otherwise(F.split(line, " "))
+    others = F.contains(line, F.lit("\t")) | F.contains(line, F.lit("\r")) | F.contains(line, F.lit("\f")) | F.contains(line, F.lit("\x0B"))
+    return F.when(others, F.split(line, r"[ \t\x0B\f\r]+")).otherwise(F.split(line, " "))
 
 
 def _word_hashes(line: Column) -> Column:
     return F.array_distinct(F.transform(F.array_remove(_words(line), ""), lambda w: F.xxhash64(w)))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _lines(docs: DataFrame, *others: str) -> DataFrame:
     rows = docs.where("doc_id is not null and text is not null")
-    return rows.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return rows.select(F.col("doc_id").cast("bigint").alias("doc_id"), *others, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
 def _level(count: Column) -> Column:
@@ -149,10 +152,22 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
     return firsts.select("doc_id", "line_no"), repeats.select("b.*")
 
 
+def _lines_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines of ``docs`` that are ``wanted``, and few others, without a shuffle of the texts.
+
+    Bits shared by several lines let some others through.
+    """
+    group = F.xxhash64(F.col("doc_id").cast("bigint")).bitwiseAND(FILTER_ROWS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64("doc_id", "line_no").bitwiseAND(63).cast("int"))
+    bits = wanted.groupBy(group.alias("group")).agg(F.bit_or(bit).alias("bits"))
+    some = docs.select("doc_id", "text", group.alias("group")).join(F.broadcast(bits), "group")
+    return _lines(some, "bits").where(F.col("bits").bitwiseAND(bit) != 0).drop("bits")
+
+
 def _alike(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The distinct ``b`` of pairs ``(a, b)`` of lines whose full word sets reach the similarity."""
     wanted = write_and_read(pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct().select("at.*"), "wanted")
-    lines = _lines(docs).join(wanted, ["doc_id", "line_no"], "left_semi")
+    lines = _lines_among(docs, wanted).join(wanted, ["doc_id", "line_no"], "left_semi")
     lines = lines.select(F.struct("doc_id", "line_no").alias("at"), _word_hashes(F.col("line")).alias("words"))
     lines = write_and_read(lines.dropDuplicates(["at"]), "words")
     both = pairs.join(lines.select(F.col("at").alias("a"), F.col("words").alias("left")), "a")

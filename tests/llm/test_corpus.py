@@ -152,6 +152,14 @@ def test_similar_long_lines_match_all_pairs(spark):
     assert {r.doc_id for r in line_dedup.kept_lines(data).where("n_removed = 1").collect()} == gone
 
 
+def test_few_other_lines_travel_with_the_wanted(spark):
+    data = spark.createDataFrame([(i, "\n".join(f"line {i} {j}" for j in range(10))) for i in range(2000)] + [(None, "a"), (7, None)], "doc_id bigint, text string")
+    wanted = line_dedup._lines(data).where("doc_id % 20 = 0 and line_no = 3").select("doc_id", "line_no")
+    among = line_dedup._lines_among(data, wanted)
+    assert among.join(wanted, ["doc_id", "line_no"], "left_semi").count() == 100
+    assert among.count() < 200
+
+
 def test_rare_words_come_first(spark):
     """Lines are looked up by their first words, so among many words the single ones must lead."""
     rows = [(i, f"often{i % 3000} single{i}") for i in range(30_000)]
