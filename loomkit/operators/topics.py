@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, PowerIterationClustering
+from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomkit.operators.ordering import global_index
+from loomkit.operators.power_iteration import power_iteration_clusters
 from loomkit.session import persist_for_passes, write_and_read
 
 VOCABULARY = 1 << 16
@@ -80,5 +81,5 @@ def neighbour_groups(df: DataFrame, text: str, k: int, rounds: int = 20) -> Data
     edges = pairs.join(numbers.select(F.col("word").alias("a"), F.col("id").alias("src")), "a")
     edges = edges.join(numbers.select(F.col("word").alias("b"), F.col("id").alias("dst")), "b")
     edges = write_and_read(edges.select("src", "dst", F.col("n").cast("double").alias("weight")), "edges")
-    groups = PowerIterationClustering(k=k, maxIter=rounds, initMode="degree", weightCol="weight").assignClusters(edges)
+    groups = power_iteration_clusters(edges, numbers.count(), k, rounds)
     return numbers.join(groups, "id").select("word", F.col("cluster").cast("int").alias("group"))

@@ -1,10 +1,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loomkit.operators import topics
+from loomkit.operators import power_iteration, topics
 from loomkit.plans import documents
 
 
@@ -56,6 +57,24 @@ def test_planted_word_groups(spark):
     assert len(groups) == 3 and len({g for _, g in groups}) == 3
 
 
+def test_power_iteration_over_blocks(spark, monkeypatch):
+    """Many small blocks give what the whole matrix gives."""
+    monkeypatch.setattr(power_iteration, "BLOCK_EDGES", 20)
+    draw = np.random.default_rng(3)
+    n, matrix = 50, np.zeros((50, 50))
+    pairs = {(i, (i + 1) % n) for i in range(n)} | {tuple(p) for p in draw.integers(0, n, (200, 2)).tolist() if p[0] < p[1] - 1 and p != [0, n - 1]}
+    edges = [(a, b, float(draw.integers(1, 9))) for a, b in sorted(pairs)]
+    for a, b, weight in edges:
+        matrix[a, b] = matrix[b, a] = weight
+    degree = matrix.sum(1)
+    wanted = degree / degree.sum()
+    for _ in range(4):
+        wanted = matrix @ wanted / degree
+        wanted /= wanted.sum()
+    found = power_iteration.power_iteration_values(spark.createDataFrame(edges, "src bigint, dst bigint, weight double"), n, 4)
+    assert np.allclose([r.value for r in found.orderBy("id").collect()], wanted, rtol=1e-12)
+
+
 def test_word_groups_follow_languages(spark, sf0001):
     groups = documents.word_neighbour_groups(spark, sf0001)
     assert groups.agg(F.min("group"), F.max("group")).first()[0] >= 0
