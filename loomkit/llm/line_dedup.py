@@ -24,6 +24,8 @@ from loomkit.session import write_and_read
 
 # Groups of words that are counted together; every task holds so many numbers.
 SLOTS = 1 << 18
+# Rows in which they are counted, several groups to a row: Spark keeps so many in its quick table of partial sums.
+ROWS = 1 << 16
 # Commonness of a group of words: this many steps for each doubling of its count, so seven bits are enough.
 STEPS = 4
 # Words found this often may belong to a large group of variants of one line.
@@ -34,10 +36,18 @@ LONG = 64
 FILTER_ROWS = 1 << 20
 
 
-def _words(line: Column) -> Column:
-    """Words of a line; most lines have spaces only, at which splitting is quicker."""
-    others = F.contains(line, F.lit("\t")) | F.contains(line, F.lit("\r")) | F.contains(line, F.lit("\f")) | F.contains(line, F.lit("\x0B"))
-    return F.when(others, F.split(line, r"[ \t\x0B\f\r]+")).otherwise(F.split(line, " "))
+def _words(text: Column, spaced: Column | None = None) -> Column:
+    """Words of a text; most have spaces only, at which splitting is quicker.
+
+    ``spaced`` is the text with spaces for line ends, if it has any.  It is not looked at before it is split: that
+    would compute it again for each look.
+    """
+    others = F.contains(text, F.lit("\t")) | F.contains(text, F.lit("\r")) | F.contains(text, F.lit("\f")) | F.contains(text, F.lit("\x0B"))
+    return F.when(others, F.split(text, r"[ \t-\r]+")).otherwise(F.split(text if spaced is None else spaced, " "))
+
+
+def _has_words(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t\x0B\f\r")) != ""
 
 
 def _word_hashes(line: Column) -> Column:
@@ -55,21 +65,28 @@ def _level(count: Column) -> Column:
 
 def _commonness(docs: DataFrame) -> Column:
     """Level of each of ``SLOTS`` groups of words, as one constant array."""
-    words = docs.select(F.explode(_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
-    counted = words.groupBy(F.xxhash64("word").bitwiseAND(SLOTS - 1).cast("int").alias("slot")).count()
-    counted = counted.select("slot", _level(F.col("count")).alias("level")).toArrow()  # SLOTS rows at most
-    levels = np.zeros(SLOTS, np.uint8)
-    levels[counted["slot"].to_numpy()] = counted["level"].to_numpy()
-    return F.split(F.lit(",".join(map(str, levels.tolist()))), ",").cast("array<bigint>")
+    words = docs.select(F.explode(_words(F.col("text"), F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
+    words = words.select(F.xxhash64("word").bitwiseAND(SLOTS - 1).cast("int").alias("slot"))
+    parts = [F.count(F.when((F.col("slot") >= first) & (F.col("slot") < first + ROWS), 1)) for first in range(0, SLOTS, ROWS)]
+    counted = words.groupBy(F.col("slot").bitwiseAND(ROWS - 1).alias("row")).agg(*[_level(F.greatest(n, F.lit(1))).alias(f"part_{i}") for i, n in enumerate(parts)])
+    counted = counted.toArrow()  # ROWS rows at most
+    levels = np.zeros((SLOTS // ROWS, ROWS), np.uint8)
+    for i, part in enumerate(levels):
+        part[counted["row"].to_numpy()] = counted[f"part_{i}"].to_numpy()
+    return F.split(F.lit(",".join(map(str, levels.ravel().tolist()))), ",").cast("array<bigint>")
 
 
 def _ordered(line: Column, levels: Column) -> Column:
-    """A line's words as sorted numbers: the commonness in the high bits, the word's hash below."""
+    """A line's words as sorted numbers: the commonness in the high bits, the word's hash below.
+
+    Numbers that are never null are sorted as a plain array of longs, which is much quicker.
+    """
     def number(h: Column) -> Column:
         level = F.get(levels, h.bitwiseAND(SLOTS - 1).cast("int"))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(h, 8))
+        return F.coalesce(F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(h, 8)), F.lit(0).cast("bigint"))
 
-    return F.sort_array(F.transform(_word_hashes(line), number))
+    numbers = F.transform(F.transform(_words(line), lambda w: F.xxhash64(w)), number)
+    return F.array_distinct(F.sort_array(F.array_remove(numbers, number(F.xxhash64(F.lit(""))))))
 
 
 def _bitmaps(words: Column) -> Column:
@@ -101,7 +118,7 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
     """
     levels = _commonness(docs)
     # A filter on the words themselves would be evaluated below the projection and order them twice.
-    lines = _lines(docs).where(F.col("line").rlike(r"[^ \t\x0B\f\r]"))
+    lines = _lines(docs).where(_has_words(F.col("line")))
     sets = lines.select("doc_id", "line_no", _ordered(F.col("line"), levels).alias("words"))
     probe = F.size("words") - _ceil(F.size("words") * percent, 100) + 1
     # Half a hash is enough to find candidates by; words of a crowd are below 0.
@@ -112,11 +129,15 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
         F.xxhash64(F.lit(1), "words").alias("set_a"), F.xxhash64(F.lit(2), "words").alias("set_b"),
         F.struct("doc_id", "line_no", F.size("words").alias("n"), _bitmaps(F.col("words")).alias("bits"), prefix.alias("prefix")).alias("first"),
     )
-    firsts = write_and_read(keyed.groupBy("set_a", "set_b").agg(F.min("first").alias("first")).select("first.*"), "lines")
+    # Hashes hardly repeat, so dictionaries of them would only take time.
+    firsts = keyed.groupBy("set_a", "set_b").agg(F.min("first").alias("first")).select("first.*")
+    firsts = write_and_read(firsts, "lines", {"parquet.enable.dictionary": "false"})
 
     # One earlier line is reason enough to go, so variants of one line are first held against the earliest of
     # their length.  Only lines that this leaves open look for other partners: no group yields all its pairs.
-    entries = firsts.select("doc_id", "line_no", "n", "bits", F.explode(F.filter("prefix", lambda w: w < 0)).alias("word"))
+    # Words of a crowd come last, so the last one tells whether a line has any.
+    crowded = firsts.where(F.element_at("prefix", -1) < 0)
+    entries = crowded.select("doc_id", "line_no", "n", "bits", F.explode(F.filter("prefix", lambda w: w < 0)).alias("word"))
     earliest = entries.groupBy("word", "n").agg(F.min(F.struct("doc_id", "line_no", "bits")).alias("other"), F.count("*").alias("found"))
     earliest = earliest.where("found > 1").select("word", "n", "other")
     near = _differing(F.col("bits"), F.col("other.bits"), (F.col("n"), F.col("n"))) <= 2 * (F.col("n") - _ceil(F.col("n") * 2 * percent, 100 + percent))
@@ -125,21 +146,15 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> tuple[DataFrame, DataFr
     variants = entries.join(earliest, ["word", "n"]).where(near & (earlier < later)).select(earlier.alias("a"), later.alias("b")).distinct()
     settled = write_and_read(_alike(write_and_read(variants, "pairs"), docs, percent), "repeats")
 
-    # Sizes with as many binary digits meet; a line also goes to the shorter sizes that it may resemble.
     gone = settled.select("b.*", F.lit(True).alias("gone"))
-    among = F.explode(F.sequence(F.length(F.bin(_ceil(F.col("n") * percent, 100))), F.length(F.bin("n")))).alias("among")
-    entries = firsts.join(gone, ["doc_id", "line_no"], "left").select("doc_id", "line_no", "n", "bits.*", F.col("gone").isNotNull().alias("gone"), "prefix", among)
-    # With a lower bound for the partner's size, more words are shared, so fewer must be looked at.
-    smallest = F.call_function("shiftleft", F.lit(1), F.col("among") - 1)
-    probe = F.col("n") - _ceil((F.col("n") + smallest) * percent, 100 + percent) + 1
-    prefix = F.slice("prefix", F.lit(1), F.least(probe, F.size("prefix")))
-    entries = entries.select("doc_id", "line_no", "n", "half_0", "half_1", "gone", "among", F.posexplode(prefix).alias("at", "word"))
-    entries = entries.select("half_0", "half_1", (F.col("word").cast("bigint") * 32 + F.col("among")).alias("key"), "doc_id", "line_no", "n", "at", "gone")
-    # Both sides are the same table, so one shuffle by word serves the join.  The left line is the shorter one.
-    left, right = ({c: F.col(f"{side}.{c}") for c in entries.columns} for side in ("left", "right"))
+    lines = firsts.join(gone, ["doc_id", "line_no"], "left").select("doc_id", "line_no", "n", "bits.*", F.col("gone").isNotNull().alias("gone"), "prefix")
+    # The left line is the shorter one.  Its partner has as many words or more, so more are shared and fewer must be looked at.
+    few = F.slice("prefix", F.lit(1), F.col("n") - _ceil(F.col("n") * 2 * percent, 100 + percent) + 1)
+    short, long = (lines.select("doc_id", "line_no", "n", "half_0", "half_1", "gone", F.posexplode(words).alias("at", "word")) for words in (few, F.col("prefix")))
+    left, right = ({c: F.col(f"{side}.{c}") for c in short.columns} for side in ("left", "right"))
     shared = _ceil((left["n"] + right["n"]) * percent, 100 + percent)
     x, y = (F.struct(side["doc_id"], side["line_no"]) for side in (left, right))
-    candidates = entries.alias("left").join(entries.alias("right"), left["key"] == right["key"]).where(
+    candidates = short.alias("left").join(long.alias("right"), left["word"] == right["word"]).where(
         (left["n"] <= right["n"])
         & (left["n"] * 100 >= right["n"] * percent)
         & (_differing(left, right, (left["n"], right["n"])) <= left["n"] + right["n"] - 2 * shared)
@@ -186,11 +201,11 @@ def kept_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     firsts, repeats = similar_lines(docs, percent)
     stay = firsts.join(repeats, ["doc_id", "line_no"], "left_anti").groupBy("doc_id").agg(F.collect_list("line_no").alias("found"))
     lines = F.when(F.col("text").isNull(), F.array().cast("array<string>")).otherwise(F.split("text", "\n"))
-    blank = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(r"^[ \t\x0B\f\r]*\z"), i)), lambda i: i.isNotNull())
-    every = F.sequence(F.lit(0), F.size(lines) - 1)
-    rows = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.size(lines).alias("n_lines"),
-        F.when(F.col("doc_id").isNull() & F.col("text").isNotNull(), every).otherwise(blank).alias("always"),
+    blank = F.filter(F.transform("lines", lambda line, i: F.when(~_has_words(line), i)), lambda i: i.isNotNull())
+    every = F.sequence(F.lit(0), F.size("lines") - 1)
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), lines.alias("lines")).select(
+        "doc_id", F.size("lines").alias("n_lines"),
+        F.when(F.col("doc_id").isNull() & (F.size("lines") > 0), every).otherwise(blank).alias("always"),
     )
     kept = F.sort_array(F.concat("always", F.coalesce("found", F.array().cast("array<int>"))))
     out = rows.join(stay, "doc_id", "left").select("doc_id", "n_lines", kept.alias("kept"))

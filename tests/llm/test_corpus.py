@@ -170,6 +170,15 @@ def test_rare_words_come_first(spark):
     assert led > 0.95 * len(rows)
 
 
+def test_ordered_words_are_plain_numbers(spark):
+    """Arrays that can't hold nulls are sorted without an object for each word."""
+    data = spark.createDataFrame([(1, " b a\tb  c "), (2, "")], "doc_id bigint, text string")
+    found = data.select("doc_id", line_dedup._ordered(F.col("text"), line_dedup._commonness(data)).alias("words"))
+    assert not found.schema["words"].dataType.containsNull
+    sets = {r.doc_id: r.words for r in found.collect()}
+    assert len(sets[1]) == 3 and sets[1] == sorted(set(sets[1])) and sets[2] == []
+
+
 def test_shards_are_even_and_places_gapless(docs):
     rows = sharding.shard_places(docs, 4).collect()
     assert len(rows) == docs.count()
